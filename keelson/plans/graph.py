@@ -110,7 +110,8 @@ def supplier_part_in_neighbors(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def page_link_in_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hyperlink graph of ``pages`` reversed: per href value, the urls of all pages linking to it."""
+    """The hyperlink graph of ``pages`` reversed: per href value, the urls of all pages linking to it.
+    A page without a url has no edges."""
     return g.in_neighbor_lists(page_links(read_table(spark, tables_dir, "pages").select("url", "html")))
 
 
@@ -164,6 +165,6 @@ FROM lineitem WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL GROUP BY l_p
 """
 PAGE_LINK_IN_NEIGHBORS_SQL = """
 SELECT node, list_sort(list(url)) AS sources FROM (
-  SELECT url, unnest(regexp_extract_all(html, '(?i)href="([^"]*)"', 1)) AS node FROM pages WHERE html IS NOT NULL)
+  SELECT url, unnest(regexp_extract_all(html, '(?i)href="([^"]*)"', 1)) AS node FROM pages WHERE html IS NOT NULL AND url IS NOT NULL)
 GROUP BY node
 """

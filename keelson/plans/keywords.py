@@ -155,10 +155,13 @@ def catalog_top_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the keyword counts: the same rules written as one query.
 _WS = r"[\s\x{0B}\x{85}\p{Z}]+"
+# DuckDB lower-cases letter by letter; Unicode's default rules (which Spark follows) also turn a
+# word-final capital sigma into the final form and a dotted capital I into i plus a combining dot.
+_LOWER_TITLE = "lower(regexp_replace(replace(regexp_replace(title, '{p}', '', 'g'), 'İ', 'i̇'), '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'))"
 _KEYWORD_ROWS_SQL = f"""
 WITH m AS (SELECT DISTINCT movie_id, title, genres FROM movies WHERE title IS NOT NULL AND genres IS NOT NULL),
 g AS (SELECT movie_id, title, unnest(string_split(genres, '|')) AS genre FROM m),
-t AS (SELECT movie_id, genre, unnest(regexp_split_to_array(lower(regexp_replace(title, '{DELETED_PATTERN}', '', 'g')), '{_WS}')) AS word
+t AS (SELECT movie_id, genre, unnest(regexp_split_to_array({_LOWER_TITLE.format(p=DELETED_PATTERN)}, '{_WS}')) AS word
       FROM g WHERE genre <> '')
 SELECT movie_id, genre, word FROM t WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words)
 """

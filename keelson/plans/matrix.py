@@ -64,7 +64,7 @@ def approx_frobenius_norm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB).
-_ROW_SS = "coalesce(list_sum(list_transform(cells, x -> x * x)), 0.0)"
+_ROW_SS = "coalesce(list_sum(list_transform(cells, lambda x: x * x)), 0.0)"
 MATRIX_ROW_SUM_SQUARES_SQL = f"SELECT row_id, {_ROW_SS} AS sum_squares FROM matrix_rows"
 MATRIX_ROW_NORMS_SQL = f"SELECT row_id, sqrt({_ROW_SS}) AS norm FROM matrix_rows"
 MATRIX_ROW_WIDTHS_SQL = "SELECT CAST(len(cells) AS INTEGER) AS width, count(*) AS rows FROM matrix_rows GROUP BY 1"
