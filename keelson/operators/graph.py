@@ -7,10 +7,12 @@ and the names of its source and target columns.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.session import work_dir
+from keelson.session import run_dir, work_dir
 
 
 def valid_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -102,53 +104,64 @@ def pagerank(
     src: str = "src",
     dst: str = "dst",
     damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_iterations: int = 300,
+    tolerance: float = 1e-8,
+    max_iterations: int = 400,
+    iterations_per_checkpoint: int = 10,
 ) -> DataFrame:
     """PageRank of every node: the ranks summing to 1 with
     ``r(v) = (1 - d)/N + d * (sum over edges u->v of r(u)/out(u) + D/N)``, D being the rank held by
     nodes without out-edges. Repeated edges weigh more; self-links count.
 
-    Power iteration on DataFrames: repeated edges are merged into weights once, and each new rank
-    table is checkpointed to the shared folder, so every iteration starts from a short plan and a
-    lost executor costs one iteration at most. It stops when the largest relative change of a rank
-    falls below ``tolerance``, which bounds the remaining relative error by about
-    ``tolerance * d / (1 - d)``.
+    Spreading D evenly adds the same amount to every node, so ``r`` is proportional to the solution
+    ``x`` of ``x(v) = (1 - d)/N + d * sum over edges u->v of x(u)/out(u)``; the job iterates that
+    map, which needs no global sum per step, and divides by ``sum(x)`` at the end. Each step is a
+    join of the weighted edges with the current values and an aggregate by target; steps are chained
+    lazily and checkpointed to the shared folder every ``iterations_per_checkpoint`` steps, where the
+    largest relative change over those steps is checked against ``tolerance``.
     """
     spark = edges.sparkSession
     work_dir(spark)
     e = valid_edges(edges, src, dst).groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.count(F.lit(1)).alias("w"))
     out_w = e.groupBy("u").agg(F.sum("w").alias("out_w"))
-    links = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
-    nodes = nodes.join(out_w.select(F.col("u").alias("node"), F.lit(True).alias("has_out")), "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    )
-    n = links.select("u").union(links.select("v")).distinct().count()
+    # The weighted edges are written once as a table bucketed by source, with as many buckets as
+    # shuffle partitions. The aggregate of each step leaves the values hashed by node into the same
+    # partitions, so the next step's join reads the edges in place: one shuffle per step, of
+    # per-node partial sums, and never of the edges.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = run_dir(spark, "pagerank")
+    table = f"keelson_pagerank_{uuid.uuid4().hex[:12]}"
+    weighted = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_w")).alias("p"))
+    weighted.write.bucketBy(parts, "u").option("path", f"{folder}/edges").saveAsTable(table)
+    links = spark.table(table)
+    nodes = links.select(F.col("u").alias("node")).union(links.select(F.col("v").alias("node"))).distinct().checkpoint()
+    n = nodes.count()
     if n == 0:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_iterations):
-        contrib = links.join(ranks.select(F.col("node").alias("u"), "rank"), "u").groupBy(F.col("v").alias("node")).agg(
-            F.sum(F.col("p") * F.col("rank")).alias("c")
-        )
-        new = ranks.join(contrib, "node", "left").select(
-            "node",
-            "has_out",
-            F.col("rank").alias("old"),
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-        ).checkpoint()
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.drop("old")
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
+    # Values are kept for nodes with in-links only; every other node stays at ``base``.
+    x = links.groupBy(F.col("v").alias("node")).agg(F.lit(1.0 / n).alias("x")).checkpoint()
+    done = 0
+    while done < max_iterations:
+        step = x
+        for _ in range(min(iterations_per_checkpoint, max_iterations - done)):
+            current = links.join(step.select(F.col("node").alias("u"), "x").hint("shuffle_hash"), "u", "left")
+            contrib = current.groupBy(F.col("v").alias("node")).agg(
+                F.sum(F.col("p") * F.coalesce("x", F.lit(base))).alias("c")
+            )
+            step = contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("x"))
+            done += 1
+        step = step.checkpoint()
+        change = step.join(x.select("node", F.col("x").alias("prev")), "node").agg(
+            F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))
+        ).first()[0]
+        x = step
+        if change is not None and change < tolerance:
             break
-    return ranks.select("node", "rank")
+    x = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(base)).alias("x")).checkpoint()
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def nodes_reaching(edges: DataFrame, target: str, src: str = "src", dst: str = "dst", max_hops: int | None = None) -> DataFrame:
