@@ -11,6 +11,7 @@ keeping only the k smallest ids of each, so a value repeated by a third of all r
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from keelson.functions.numeric import euclidean_distance, round_decimal
 from keelson.session import work_dir
 
-# Grid cells aim at about this many collapsed training points per k neighbors.
-POINTS_PER_CELL_PER_K = 2
+# The grid aims at about k / CELL_FILL other training points sharing a point's cell.
+CELL_FILL = 4
+# Quantiles per feature from which the candidate grids take their boundaries.
+QUANTILE_STEPS = 64
 # At most this many grid dimensions and cells.
 MAX_GRID_DIMS = 4
 MAX_GRID_CELLS = 1_000_000
@@ -29,6 +32,8 @@ MAX_GRID_CELLS = 1_000_000
 DISTANCE_MARGIN = 1e-9
 INFINITE_GAP = 1e300
 
+log = logging.getLogger(__name__)
+
 
 def is_labeled(label: str) -> Column:
     """True when ``label`` is neither null nor the empty string."""
@@ -84,19 +89,54 @@ def min_max_scale(
     return df.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in df.columns])
 
 
-def _grid_size(n_points: int, k: int, dims: int) -> int:
-    if dims == 0 or n_points <= 0:
-        return 1
-    g = int((n_points / (POINTS_PER_CELL_PER_K * k)) ** (1.0 / dims))
-    cap = int(math.floor(MAX_GRID_CELLS ** (1.0 / dims)))
-    return max(1, min(g, cap))
+def _choose_grid(points: DataFrame, features: Sequence[str], n_points: int, k: int) -> list[list[float]]:
+    """Inner cell boundaries per grid feature, from quantiles of the training points.
+
+    Candidate grids of 2, 4, ... 64 cells per feature are measured in one pass by the expected number
+    of other points sharing a point's cell (the sum of squared cell counts over the point count); the
+    coarsest grid whose value is at most ``k / CELL_FILL`` is chosen, or the finest allowed one.
+    Correlated or clustered features thus get finer cells than their marginal quantiles suggest.
+    """
+    dims = len(features)
+    if dims == 0 or n_points <= k:
+        return [[] for _ in features]
+    finest = QUANTILE_STEPS
+    row = points.agg(*[F.percentile_approx(F.col(f), [i / finest for i in range(1, finest)], 10000).alias(f) for f in features]).first()
+    fine = [[float(b) for b in row[f]] for f in features]
+    candidates = {}
+    g = 2
+    while g <= finest and g**dims <= MAX_GRID_CELLS:
+        step = finest // g
+        candidates[g] = [sorted({b for b in fine[j][step - 1 :: step] if b is not None}) for j in range(dims)]
+        g *= 2
+    if not candidates:
+        return [[] for _ in features]
+    keys = []
+    for g, bounds in candidates.items():
+        sizes = [len(b) + 1 for b in bounds]
+        strides = [math.prod(sizes[:j]) for j in range(dims)]
+        key = sum((_cell_of(F.col(f), bounds[j]).cast("long") * F.lit(strides[j]) for j, f in enumerate(features)), F.lit(0).cast("long"))
+        keys.append(F.struct(F.lit(g).alias("g"), key.alias("cell")))
+    occupancy = (
+        points.select(F.explode(F.array(*keys)).alias("c"))
+        .groupBy("c.g", "c.cell")
+        .count()
+        .groupBy("g")
+        .agg((F.sum(F.col("count") * F.col("count")) / F.lit(n_points) - 1).alias("mates"))
+        .collect()
+    )
+    mates = {r["g"]: r["mates"] for r in occupancy}
+    for g in sorted(candidates):
+        if mates.get(g, 0.0) <= k / CELL_FILL:
+            return candidates[g]
+    return candidates[max(candidates)]
 
 
-def _cell_coord(x: Column, lo: float, hi: float, g: int) -> Column:
-    if hi is None or lo is None or hi <= lo or g == 1:
+def _cell_of(x: Column, bounds: Sequence[float]) -> Column:
+    """Index of the cell holding ``x``: how many inner boundaries are at or below it."""
+    if not bounds:
         return F.lit(0)
-    c = F.floor((x - F.lit(lo)) / F.lit(hi - lo) * F.lit(g)).cast("int")
-    return F.least(F.lit(g - 1), F.greatest(F.lit(0), c))
+    return sum((F.when(x >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
 
 
 def nearest_neighbors(
@@ -118,12 +158,17 @@ def nearest_neighbors(
     leave-one-out). With ``approximate`` the search stops after the first ring of cells around each
     query, trading exactness for a bounded amount of work per query.
 
+    The grid's cell boundaries are approximate quantiles of each grid feature over the training
+    points, so cells hold similar numbers of points even when outliers stretch a feature's range;
+    the outermost cells are open-ended.
+
     Returns ``query_id, rank, train_id, label, distance`` with ranks 1 to k.
     """
     spark = queries.sparkSession
     work_dir(spark)
     features = list(features)
     grid_features = features[:MAX_GRID_DIMS]
+    dims = len(grid_features)
     keep = k + (1 if exclude_self else 0)
 
     # Equal feature vectors: only their smallest ids can ever be chosen.
@@ -133,28 +178,38 @@ def nearest_neighbors(
         .withColumn("_dup", F.row_number().over(same_point))
         .where(F.col("_dup") <= keep)
         .drop("_dup")
+        .checkpoint()
     )
-    both = points.select(*grid_features).union(queries.select(*grid_features))
-    bounds = feature_ranges(both, grid_features)
     n_points = points.count()
-    g = _grid_size(n_points, k, len(grid_features))
-    coords = [_cell_coord(F.col(f), *bounds[f], g).alias(f"_c{j}") for j, f in enumerate(grid_features)]
-    cell_key = sum((F.col(f"_c{j}").cast("long") * F.lit(g**j) for j in range(len(grid_features))), F.lit(0).cast("long"))
-
-    train_cells = points.select(train_id, label, *features, *coords).select(
-        F.col(train_id).alias("_tid"), F.col(label).alias("_label"), *[F.col(f).alias(f"_t_{f}") for f in features], cell_key.alias("_cell")
+    bounds = _choose_grid(points, grid_features, n_points, k)
+    sizes = [len(b) + 1 for b in bounds]
+    strides = [math.prod(sizes[:j]) for j in range(dims)]
+    log.info("nearest_neighbors: %d collapsed training points, cells per dimension %s", n_points, sizes)
+
+    def key_of(cols: Sequence[Column]) -> Column:
+        return sum((c.cast("long") * F.lit(strides[j]) for j, c in enumerate(cols)), F.lit(0).cast("long"))
+
+    def edge(j: int, index: Column) -> Column:
+        # Inner boundary ``index`` of dimension j (0-based), as a column.
+        return F.try_element_at(F.array(*[F.lit(b) for b in bounds[j]]), index + 1) if bounds[j] else F.lit(None).cast("double")
+
+    coords = [_cell_of(F.col(f), bounds[j]).alias(f"_c{j}") for j, f in enumerate(grid_features)]
+    train_cells = points.select(
+        F.col(train_id).alias("_tid"),
+        F.col(label).alias("_label"),
+        *[F.col(f).alias(f"_t_{f}") for f in features],
+        key_of([_cell_of(F.col(f), bounds[j]) for j, f in enumerate(grid_features)]).alias("_cell"),
     ).checkpoint()
 
     pending = queries.select(F.col(query_id).alias("_qid"), *features, *coords).withColumn("_R", F.lit(1 if approximate else 0)).checkpoint()
     parts = []
     while True:
-        # Every cell of each query's box: coordinates from c - R to c + R, clipped to the grid.
+        # Every cell of each query's box: indexes from c - R to c + R, clipped to the grid.
         boxed = pending
-        for j in range(len(grid_features)):
-            rng = F.sequence(F.greatest(F.lit(0), F.col(f"_c{j}") - F.col("_R")), F.least(F.lit(g - 1), F.col(f"_c{j}") + F.col("_R")))
+        for j in range(dims):
+            rng = F.sequence(F.greatest(F.lit(0), F.col(f"_c{j}") - F.col("_R")), F.least(F.lit(sizes[j] - 1), F.col(f"_c{j}") + F.col("_R")))
             boxed = boxed.withColumn(f"_b{j}", F.explode(rng))
-        box_key = sum((F.col(f"_b{j}").cast("long") * F.lit(g**j) for j in range(len(grid_features))), F.lit(0).cast("long"))
-        probes = boxed.select("_qid", *features, box_key.alias("_cell"))
+        probes = boxed.select("_qid", *features, key_of([F.col(f"_b{j}") for j in range(dims)]).alias("_cell"))
         pairs = probes.join(train_cells, "_cell")
         if exclude_self:
             pairs = pairs.where(F.col("_tid") != F.col("_qid"))
@@ -170,33 +225,34 @@ def nearest_neighbors(
             parts.append(cand)
             break
         stats = cand.groupBy("_qid").agg(F.max("_rank").alias("_found"), F.max("_dist").alias("_kth"))
+        # Distance from the query to the nearest face of its box that has grid cells beyond it.
         gaps = []
-        widths = []
+        reach = []
         for j, f in enumerate(grid_features):
-            lo, hi = bounds[f]
-            if lo is None or hi is None or hi <= lo or g == 1:
+            if not bounds[j]:
                 continue
-            width = (hi - lo) / g
-            widths.append(width)
             cj, x, r = F.col(f"_c{j}"), F.col(f), F.col("_R")
-            lower = F.when(cj - r <= 0, F.lit(INFINITE_GAP)).otherwise(x - (F.lit(lo) + (cj - r) * F.lit(width)))
-            upper = F.when(cj + r >= g - 1, F.lit(INFINITE_GAP)).otherwise((F.lit(lo) + (cj + r + 1) * F.lit(width)) - x)
+            lower = F.when(cj - r <= 0, F.lit(INFINITE_GAP)).otherwise(x - edge(j, cj - r - 1))
+            upper = F.when(cj + r >= sizes[j] - 1, F.lit(INFINITE_GAP)).otherwise(edge(j, cj + r) - x)
             gaps += [lower, upper]
+            # Rings needed so the box covers every cell within the k-th distance of the query.
+            radius = F.col("_kth") + F.lit(DISTANCE_MARGIN)
+            reach.append(F.greatest(cj - _cell_of(x - radius, bounds[j]), _cell_of(x + radius, bounds[j]) - cj))
         gap = F.least(*gaps) if len(gaps) > 1 else (gaps[0] if gaps else F.lit(INFINITE_GAP))
-        min_width = min(widths) if widths else 1.0
+        needed = F.greatest(*reach) if len(reach) > 1 else (reach[0] if reach else F.lit(0))
         judged = pending.join(stats, "_qid", "left").withColumn("_gap", gap)
         everything = F.col("_gap") >= F.lit(INFINITE_GAP)
         enough = F.coalesce(F.col("_found"), F.lit(0)) >= k
         resolved = everything | (enough & (F.col("_kth") < F.col("_gap") - F.lit(DISTANCE_MARGIN)))
-        # A box R rings wide is safe out to its gap; each further ring adds at least min_width.
-        grow = F.floor(F.least(F.lit(float(g)), (F.col("_kth") - F.col("_gap")) / F.lit(min_width))).cast("int") + 1
         next_r = F.least(
-            F.lit(g),
-            F.when(resolved, F.col("_R")).when(enough, F.col("_R") + F.greatest(F.lit(1), grow)).otherwise(F.col("_R") * 2 + 1),
+            F.lit(max(sizes)),
+            F.when(resolved, F.col("_R")).when(enough, F.greatest(F.col("_R") + 1, needed)).otherwise(F.col("_R") * 2 + 1),
         )
         judged = judged.withColumn("_done", resolved).withColumn("_next", next_r).checkpoint()
         parts.append(cand.join(judged.where("_done").select("_qid"), "_qid", "left_semi"))
-        pending = judged.where(~F.col("_done")).select("_qid", *features, *[f"_c{j}" for j in range(len(grid_features))], F.col("_next").alias("_R")).checkpoint()
+        open_queries = judged.where(~F.col("_done"))
+        log.info("nearest_neighbors: round done, %d queries still open", open_queries.count())
+        pending = open_queries.select("_qid", *features, *[f"_c{j}" for j in range(dims)], F.col("_next").alias("_R")).checkpoint()
         if pending.isEmpty():
             break
     result = parts[0]
