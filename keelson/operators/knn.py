@@ -23,6 +23,8 @@ from keelson.session import work_dir
 
 # The grid aims at about k / CELL_FILL other training points sharing a point's cell.
 CELL_FILL = 4
+# Up to this many query-training pairs are compared directly, in one pass, instead of by grid.
+FULL_SCAN_PAIRS = 20_000_000
 # Quantiles per feature from which the candidate grids take their boundaries.
 QUANTILE_STEPS = 64
 # At most this many grid dimensions and cells.
@@ -149,6 +151,7 @@ def nearest_neighbors(
     label: str = "label",
     exclude_self: bool = False,
     approximate: bool = False,
+    full_scan_pairs: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest training rows of every query by Euclidean distance over ``features``.
 
@@ -158,7 +161,9 @@ def nearest_neighbors(
     leave-one-out). With ``approximate`` the search stops after the first ring of cells around each
     query, trading exactness for a bounded amount of work per query.
 
-    The grid's cell boundaries are approximate quantiles of each grid feature over the training
+    When queries times (collapsed) training rows is at most ``full_scan_pairs`` (by default
+    ``FULL_SCAN_PAIRS``; 0 always uses the grid), every pair is
+    compared in one pass instead. The grid's cell boundaries are approximate quantiles of each grid feature over the training
     points, so cells hold similar numbers of points even when outliers stretch a feature's range;
     the outermost cells are open-ended.
 
@@ -181,6 +186,15 @@ def nearest_neighbors(
         .checkpoint()
     )
     n_points = points.count()
+    limit = FULL_SCAN_PAIRS if full_scan_pairs is None else full_scan_pairs
+    if not approximate and limit and n_points * queries.count() <= limit:
+        # Few enough pairs: one exact pass over all of them, spread over blocks of training rows.
+        pairs = pairwise_distances(queries, points, features, query_id, train_id, label)
+        w = Window.partitionBy(query_id).orderBy("distance", train_id)
+        if exclude_self:
+            pairs = pairs.where(F.col(train_id) != F.col(query_id))
+        ranked = pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+        return ranked.select(query_id, "rank", train_id, label, "distance")
     bounds = _choose_grid(points, grid_features, n_points, k)
     sizes = [len(b) + 1 for b in bounds]
     strides = [math.prod(sizes[:j]) for j in range(dims)]

@@ -93,12 +93,16 @@ def test_grid_search_equals_full_scan(spark, seed, k):
     tdf = spark.createDataFrame([(t, lab, *f) for t, lab, f in train], "train_id bigint, label string, f1 double, f2 double, f3 double, f4 double")
     qdf = spark.createDataFrame([(q, *f) for q, f in queries], "query_id bigint, f1 double, f2 double, f3 double, f4 double")
     got = {}
-    for r in knn.nearest_neighbors(qdf, tdf, FEATURES, k).orderBy("query_id", "rank").collect():
+    for r in knn.nearest_neighbors(qdf, tdf, FEATURES, k, full_scan_pairs=0).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.train_id, r.label))
     assert got == brute_force(queries, train, k)
+    direct = knn.nearest_neighbors(qdf, tdf, FEATURES, k).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.train_id) for r in direct] == [(q, t) for q in sorted(got) for t, _ in got[q]]
 
 
-def test_leave_one_out_excludes_self(spark):
+@pytest.mark.parametrize("full_scan_pairs", [0, knn.FULL_SCAN_PAIRS])
+def test_leave_one_out_excludes_self(spark, full_scan_pairs, monkeypatch):
+    monkeypatch.setattr(knn, "FULL_SCAN_PAIRS", full_scan_pairs)
     rnd = random.Random(9)
     rows = [(i, *[rnd.choice([0.1, 0.2, 0.3]) for _ in range(4)], rnd.choice(["p", "q"])) for i in range(1, 120)]
     loo = {r.id: r.predicted for r in knn.leave_one_out_predictions(samples(spark, rows), "id", FEATURES, "species", 5, decimals=None).collect()}
