@@ -42,6 +42,11 @@ def is_labeled(label: str) -> Column:
     return F.col(label).isNotNull() & (F.col(label) != "")
 
 
+def split_by_label(df: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """Separate labeled rows (training) from unlabeled ones (queries, null or empty label)."""
+    return df.where(is_labeled(label)), df.where(~is_labeled(label))
+
+
 def feature_ranges(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Minimum and maximum of every feature, from one aggregate over all rows (2 numbers per feature)."""
     aggs = []
@@ -331,9 +336,9 @@ def scaled_split(
 ) -> tuple[DataFrame, DataFrame]:
     """Scale features over all rows (labeled and unlabeled together), then split into
     ``(train: train_id, label, features)`` and ``(queries: query_id, features)``."""
-    scaled = min_max_scale(df, features, decimals=decimals)
-    train = scaled.where(is_labeled(label)).select(F.col(id_col).alias("train_id"), F.col(label).alias("label"), *features)
-    queries = scaled.where(~is_labeled(label)).select(F.col(id_col).alias("query_id"), *features)
+    labeled, unlabeled = split_by_label(min_max_scale(df, features, decimals=decimals), label)
+    train = labeled.select(F.col(id_col).alias("train_id"), F.col(label).alias("label"), *features)
+    queries = unlabeled.select(F.col(id_col).alias("query_id"), *features)
     return train, queries
 
 
