@@ -60,10 +60,11 @@ def remove_stop_words(df: DataFrame, tokens: str, stop_words: DataFrame, keys: S
     """
     out = out or tokens
     exploded = df.select(*keys, F.posexplode_outer(F.col(tokens)).alias("_pos", "_tok"))
-    kept = remove_stop_word_rows(exploded, stop_words, "_tok")
-    regrouped = kept.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_tok").isNotNull(), F.struct("_pos", "_tok")))).alias("_kw")
-    )
+    # Stop words are marked, not dropped, so a row whose every token is a stop word keeps its row.
+    stops = stop_word_set(stop_words).select(F.col("word").alias("_stop"))
+    marked = exploded.join(stops, exploded["_tok"] == stops["_stop"], "left")
+    keep = F.col("_tok").isNotNull() & F.col("_stop").isNull()
+    regrouped = marked.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(keep, F.struct("_pos", "_tok")))).alias("_kw"))
     return regrouped.select(*keys, F.transform("_kw", lambda s: s.getField("_tok")).alias(out))
 
 

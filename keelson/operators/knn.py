@@ -162,7 +162,7 @@ def nearest_neighbors(
 
     ``queries`` has ``query_id`` and the features; ``train`` has ``train_id``, ``label`` and the
     features. Ties go to the smaller training id; a query with fewer than ``k`` training rows gets
-    them all. With ``exclude_self`` a query never takes the training row with its own id (for
+    them all. Rows with a null feature are left out on both sides. With ``exclude_self`` a query never takes the training row with its own id (for
     leave-one-out). With ``approximate`` the search stops after the first ring of cells around each
     query, trading exactness for a bounded amount of work per query.
 
@@ -181,10 +181,17 @@ def nearest_neighbors(
     dims = len(grid_features)
     keep = k + (1 if exclude_self else 0)
 
+    # A row with a missing feature has no distance to anything: it neither asks nor answers.
+    complete = [F.col(f).isNotNull() for f in features]
+    all_present = complete[0]
+    for c in complete[1:]:
+        all_present = all_present & c
+    queries = queries.where(all_present)
     # Equal feature vectors: only their smallest ids can ever be chosen.
     same_point = Window.partitionBy(*features).orderBy(train_id)
     points = (
-        train.select(train_id, label, *features)
+        train.where(all_present)
+        .select(train_id, label, *features)
         .withColumn("_dup", F.row_number().over(same_point))
         .where(F.col("_dup") <= keep)
         .drop("_dup")

@@ -168,3 +168,11 @@ SELECT node, list_sort(list(url)) AS sources FROM (
   SELECT url, unnest(regexp_extract_all(html, '(?i)href="([^"]*)"', 1)) AS node FROM pages WHERE html IS NOT NULL AND url IS NOT NULL)
 GROUP BY node
 """
+_EDGE_FIELDS = """
+  SELECT line_id, regexp_split_to_array(t, '[ \\t\\r\\n\\f\\x{0B}]+') AS f FROM (
+    SELECT line_id, trim(line, E' \\t\\r\\n\\f\\x0B') AS t FROM edge_lines)
+  WHERE t <> '' AND NOT starts_with(t, '#')
+"""
+READ_EDGE_LINES_SQL = f"SELECT line_id, f[1] AS src, f[2] AS dst FROM ({_EDGE_FIELDS})"
+WEB_GRAPH_REVERSE_JOB_SQL = f"SELECT f[2] AS node, list_sort(list(f[1])) AS sources FROM ({_EDGE_FIELDS}) GROUP BY f[2]"
+LINK_DAILY_IN_DEGREE_SQL = "SELECT CAST(fetched_at AS DATE) AS day, dst AS node, count(*) AS links FROM links WHERE dst IS NOT NULL GROUP BY ALL"

@@ -187,3 +187,37 @@ SELECT movie_id, position::INTEGER AS position, genre FROM (
 WHERE genre <> ''
 """
 STRIP_TITLE_PUNCTUATION_SQL = f"SELECT DISTINCT movie_id, regexp_replace(title, '{DELETED_PATTERN}', '', 'g') AS clean FROM movies"
+_TOKENS_SQL = f"list_filter(regexp_split_to_array({_LOWER_TITLE.format(p=DELETED_PATTERN)}, '{_WS}'), lambda w: w <> '')"
+TOKENIZE_TITLES_SQL = f"""
+SELECT movie_id, coalesce({_TOKENS_SQL}, []::VARCHAR[]) AS tokens FROM (SELECT DISTINCT movie_id, title FROM movies)
+"""
+TITLE_KEYWORDS_SQL = f"""
+SELECT movie_id, list_filter(tokens, lambda w: NOT list_contains(sw.words, w)) AS keywords
+FROM ({TOKENIZE_TITLES_SQL}) t, (SELECT list(word) AS words FROM stop_words) sw
+"""
+EXPLODE_TITLE_KEYWORDS_SQL = _KEYWORD_ROWS_SQL
+TOP_KEYWORDS_OVERALL_SQL = f"""
+SELECT rank::INTEGER AS rank, word, n FROM (
+  SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS rank FROM (
+    SELECT word, count(*) AS n FROM (SELECT unnest(tokens) AS word FROM ({TOKENIZE_TITLES_SQL}))
+    WHERE word NOT IN (SELECT word FROM stop_words) GROUP BY word))
+WHERE rank <= 10
+"""
+_DOC_LOWER = _LOWER_TITLE.format(p=DELETED_PATTERN).replace("title", "text")
+DOCUMENT_TOP_KEYWORDS_SQL = f"""
+WITH d AS (SELECT unnest(list_filter([lang, source], lambda c: c IS NOT NULL)) AS category, text FROM documents WHERE text IS NOT NULL),
+w AS (SELECT category, unnest(regexp_split_to_array({_DOC_LOWER}, '{_WS}')) AS word FROM d),
+c AS (SELECT category, word, count(*) AS n FROM w WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY n DESC, word) AS rank FROM c)
+SELECT category, list(word ORDER BY rank) AS words FROM r WHERE rank <= 10 GROUP BY category
+"""
+MOVIE_QUARANTINE_SQL = """
+SELECT movie_id, reason FROM (
+  SELECT movie_id, CASE
+    WHEN title IS NULL OR regexp_matches(title, '^[\\s\\x{0B}\\x{85}\\p{Z}]*$') THEN 'title_missing'
+    WHEN genres IS NULL OR genres = '' THEN 'genres_missing'
+    WHEN len(list_filter(string_split(genres, '|'), lambda g: g = '' OR regexp_matches(g, '^[\\s\\x{0B}\\x{85}\\p{Z}]|[\\s\\x{0B}\\x{85}\\p{Z}]$'))) > 0
+      THEN 'genre_malformed' END AS reason
+  FROM (SELECT DISTINCT movie_id, title, genres FROM movies))
+WHERE reason IS NOT NULL
+"""

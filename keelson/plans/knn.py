@@ -177,3 +177,20 @@ SELECT CASE WHEN species IS NULL OR species = '' THEN NULL ELSE species END AS l
 FROM samples GROUP BY 1
 """
 SPLIT_LABELED_SAMPLES_SQL = "SELECT DISTINCT sample_id, (species IS NOT NULL AND species <> '') AS labeled FROM samples"
+KNN_VOTE_SHARES_SQL = f"""
+SELECT query_id, label, votes / sum(votes) OVER (PARTITION BY query_id) AS share FROM ({NEIGHBOR_LABEL_VOTES_SQL})
+"""
+_LOO_SQL = f"""
+WITH s AS ({_scaled_sql()}), t AS (SELECT * FROM s WHERE species IS NOT NULL AND species <> ''),
+d AS (SELECT q.sample_id AS qid, q.species AS actual, t.sample_id AS tid, t.species AS label, sqrt({_DIST}) AS distance
+      FROM t q, t WHERE q.sample_id <> t.sample_id),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY distance, tid) AS rk FROM d) WHERE rk <= 15),
+v AS (SELECT qid, actual, label, count(*) AS votes FROM n GROUP BY ALL),
+p AS (SELECT qid, actual, arg_max(label, votes * 1000000 + lr) AS predicted FROM
+      (SELECT *, dense_rank() OVER (PARTITION BY qid ORDER BY label) AS lr FROM v) GROUP BY qid, actual)
+"""
+KNN_CONFUSION_MATRIX_SQL = _LOO_SQL + "SELECT actual, predicted, count(*) AS samples FROM p GROUP BY ALL"
+KNN_LEAVE_ONE_OUT_ACCURACY_SQL = _LOO_SQL + """
+SELECT count(*) AS evaluated, count(*) FILTER (WHERE actual = predicted) AS correct,
+       count(*) FILTER (WHERE actual = predicted) / count(*) AS accuracy FROM p
+"""

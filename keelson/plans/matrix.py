@@ -73,3 +73,10 @@ LINEITEM_FROBENIUS_NORM_SQL = """
 SELECT sqrt(sum(coalesce(l_quantity * l_quantity, 0) + coalesce(l_discount * l_discount, 0) + coalesce(l_tax * l_tax, 0))) AS norm
 FROM lineitem
 """
+READ_MATRIX_LINES_SQL = """
+SELECT line_id, list_transform(list_filter(regexp_split_to_array(line, '[ \\t\\r\\n\\f\\x{0B}]+'), lambda t: t <> ''), lambda t: CAST(t AS DOUBLE)) AS cells
+FROM matrix_lines
+"""
+MATRIX_NORM_JOB_SQL = f"""
+SELECT sqrt(coalesce(sum(coalesce(list_sum(list_transform(cells, lambda x: x * x)), 0.0)), 0.0)) AS norm FROM ({READ_MATRIX_LINES_SQL})
+"""

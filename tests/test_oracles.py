@@ -15,6 +15,19 @@ CASES = [
     (keywords.genre_movie_counts, keywords.GENRE_MOVIE_COUNTS_SQL),
     (keywords.explode_genres, keywords.EXPLODE_GENRES_SQL),
     (keywords.strip_title_punctuation, keywords.STRIP_TITLE_PUNCTUATION_SQL),
+    (keywords.tokenize_titles, keywords.TOKENIZE_TITLES_SQL),
+    (keywords.title_keywords, keywords.TITLE_KEYWORDS_SQL),
+    (keywords.explode_title_keywords, keywords.EXPLODE_TITLE_KEYWORDS_SQL),
+    (keywords.top_keywords_overall, keywords.TOP_KEYWORDS_OVERALL_SQL),
+    (keywords.document_top_keywords, keywords.DOCUMENT_TOP_KEYWORDS_SQL),
+    (keywords.movie_quarantine, keywords.MOVIE_QUARANTINE_SQL),
+    (graph.read_edge_lines, graph.READ_EDGE_LINES_SQL),
+    (graph.web_graph_reverse_job, graph.WEB_GRAPH_REVERSE_JOB_SQL),
+    (matrix.read_matrix_lines, matrix.READ_MATRIX_LINES_SQL),
+    (matrix.matrix_norm_job, matrix.MATRIX_NORM_JOB_SQL),
+    (knn.knn_vote_shares, knn.KNN_VOTE_SHARES_SQL),
+    (knn.knn_confusion_matrix, knn.KNN_CONFUSION_MATRIX_SQL),
+    (knn.knn_leave_one_out_accuracy, knn.KNN_LEAVE_ONE_OUT_ACCURACY_SQL),
     (graph.link_in_neighbors, graph.LINK_IN_NEIGHBORS_SQL),
     (graph.out_neighbor_lists, graph.OUT_NEIGHBOR_LISTS_SQL),
     (graph.distinct_in_neighbors, graph.DISTINCT_IN_NEIGHBORS_SQL),
