@@ -375,3 +375,24 @@ def leave_one_out_predictions(
     predicted = majority_vote(neighbor_votes(neighbors))
     actual = train.select(F.col("train_id").alias("query_id"), F.col("label").alias("actual"))
     return actual.join(predicted, "query_id").select(F.col("query_id").alias(id_col), "actual", F.col("label").alias("predicted"))
+
+
+def leave_one_out_sweep(
+    df: DataFrame, id_col: str, features: Sequence[str], label: str, ks: Sequence[int], decimals: int | None = 4
+) -> DataFrame:
+    """Leave-one-out accuracy of the nearest-neighbor rule for every k in ``ks``, from one search for
+    the largest k: the neighbors of rank up to k vote for each k. Returns ``k, evaluated, correct,
+    accuracy``."""
+    train, _ = scaled_split(df, id_col, features, label, decimals)
+    queries = train.select(F.col("train_id").alias("query_id"), *features)
+    neighbors = nearest_neighbors(queries, train, features, max(ks), exclude_self=True)
+    per_k = neighbors.select("query_id", "rank", "label", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")).where(
+        F.col("rank") <= F.col("k")
+    )
+    votes = per_k.groupBy("k", "query_id", "label").agg(F.count(F.lit(1)).alias("votes"))
+    predicted = votes.groupBy("k", "query_id").agg(F.max(F.struct("votes", "label")).getField("label").alias("predicted"))
+    actual = train.select(F.col("train_id").alias("query_id"), F.col("label").alias("actual"))
+    scored = predicted.join(actual, "query_id")
+    return scored.groupBy(F.col("k").cast("int").alias("k")).agg(
+        F.count(F.lit(1)).alias("evaluated"), F.count(F.when(F.col("predicted") == F.col("actual"), True)).alias("correct")
+    ).select("k", "evaluated", "correct", (F.col("correct") / F.col("evaluated")).alias("accuracy"))

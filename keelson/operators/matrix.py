@@ -44,6 +44,15 @@ def frobenius_norm_of_columns(df: DataFrame, columns: Sequence[str], out: str =
     ), "_cells", out)
 
 
+def column_norms(df: DataFrame, cells: str = "cells") -> DataFrame:
+    """Euclidean length of every matrix column over ragged rows: ``column`` (1-based), ``norm`` and
+    ``rows``, the number of rows reaching that column. Each map task sums its own columns first."""
+    values = df.select(F.posexplode(cells).alias("_pos", "_v"))
+    return values.groupBy((F.col("_pos") + 1).cast("int").alias("column")).agg(
+        F.sqrt(F.sum(F.col("_v") * F.col("_v"))).alias("norm"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def sampled_frobenius_norm(df: DataFrame, cells: str = "cells", fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Estimate the Frobenius norm from a Bernoulli sample of rows: the sampled sum of squares is
     scaled by ``1 / fraction`` before the square root. Returns the estimate, the fraction and the

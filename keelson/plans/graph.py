@@ -125,6 +125,12 @@ def sources_reaching_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.nodes_reaching(links(spark, tables_dir), HUB_NODE)
 
 
+def link_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weakly connected component of every node of the link graph, named by its smallest node id:
+    ``node, component``."""
+    return g.weakly_connected_components(links(spark, tables_dir))
+
+
 def approx_distinct_in_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct sources of every linked node: ``node, n_sources_est``."""
     est = approx_distinct_per_group(links(spark, tables_dir), "dst", "src")

@@ -119,6 +119,16 @@ def knn_leave_one_out_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
     ).select("evaluated", "correct", (F.col("correct") / F.col("evaluated")).alias("accuracy"))
 
 
+# Values of k tried by the accuracy sweep.
+SWEEP_KS = [1, 3, 5, 7, 9, 11, 13, 15, 17, 19, 21, 23, 25]
+
+
+def knn_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leave-one-out accuracy of the nearest-neighbor rule for k = 1, 3, ..., 25, to choose k:
+    ``k, evaluated, correct, accuracy``."""
+    return knn.leave_one_out_sweep(distinct_samples(spark, tables_dir), "sample_id", SAMPLE_FEATURES, "species", SWEEP_KS)
+
+
 def knn_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leave-one-out confusion counts: ``actual, predicted, samples``."""
     return _leave_one_out(spark, tables_dir).groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("samples"))

@@ -57,6 +57,11 @@ def matrix_norm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_key_value(spark, out, "double", "string", "norm", "none").select("norm")
 
 
+def matrix_column_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Euclidean length of every matrix column over the ragged rows: ``column, norm, rows``."""
+    return mx.column_norms(matrix_rows(spark, tables_dir))
+
+
 def approx_frobenius_norm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate of the Frobenius norm from a 10% sample of rows:
     ``norm_estimate, sample_fraction, sampled_rows``."""
@@ -80,3 +85,8 @@ FROM matrix_lines
 MATRIX_NORM_JOB_SQL = f"""
 SELECT sqrt(coalesce(sum(coalesce(list_sum(list_transform(cells, lambda x: x * x)), 0.0)), 0.0)) AS norm FROM ({READ_MATRIX_LINES_SQL})
 """
+MATRIX_COLUMN_NORMS_SQL = """
+SELECT CAST(pos AS INTEGER) AS column, sqrt(sum(v * v)) AS norm, count(*) AS rows FROM (
+  SELECT unnest(cells) AS v, unnest(generate_series(1, len(cells))) AS pos FROM matrix_rows WHERE len(cells) > 0)
+GROUP BY pos
+"""

@@ -108,3 +108,28 @@ def test_distinct_in_neighbors_and_degrees(spark):
     assert {r.node: r.degree for r in g.degrees(e, "dst").collect()} == {"b": 4}
     top = g.top_nodes(g.degrees(g.valid_edges(e), "src"), "degree", 2).collect()
     assert [(r.rank, r.node) for r in top] == [(1, "a"), (2, "b")]
+
+
+def test_connected_components_match_union_find(spark):
+    rnd = random.Random(11)
+    pairs = [(str(rnd.randint(0, 40)), str(rnd.randint(0, 40))) for _ in range(35)] + [("x", "x"), ("y", None), ("07", "7")]
+    parent = {}
+
+    def find(v):
+        parent.setdefault(v, v)
+        while parent[v] != v:
+            v = parent[v]
+        return v
+
+    for s, d in pairs:
+        if d is None:
+            continue
+        a, b = find(s), find(d)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for v in list(parent):
+        groups.setdefault(find(v), []).append(v)
+    want = {v: min(members) for members in groups.values() for v in members}
+    got = {r.node: r.component for r in g.weakly_connected_components(edges_df(spark, pairs)).collect()}
+    assert got == want

@@ -122,3 +122,13 @@ def test_pairwise_distances_cover_all_pairs(spark):
     pairs = knn.pairwise_distances(queries, train, FEATURES, block_rows=2)
     assert pairs.count() == 3 * 4
     assert pairs.select(F.countDistinct("query_id", "train_id")).first()[0] == 12
+
+
+def test_k_sweep_agrees_with_single_k_runs(spark):
+    rnd = random.Random(4)
+    rows = [(i, *[rnd.choice([0.1, 0.2, 0.3, 0.5]) for _ in range(4)], rnd.choice(["p", "q", "r"])) for i in range(1, 90)]
+    df = samples(spark, rows)
+    sweep = {r.k: (r.evaluated, r.correct) for r in knn.leave_one_out_sweep(df, "id", FEATURES, "species", [1, 3, 5]).collect()}
+    for k in (1, 3, 5):
+        loo = knn.leave_one_out_predictions(df, "id", FEATURES, "species", k).collect()
+        assert sweep[k] == (len(loo), sum(r.actual == r.predicted for r in loo))

@@ -56,3 +56,10 @@ def test_norm_matches_numpy_and_transpose(spark, rows):
 def test_columns_norm_treats_null_as_zero(spark):
     df = spark.createDataFrame([(3.0, None, 4.0), (None, None, None)], "a double, b double, c double")
     assert mx.frobenius_norm_of_columns(df, ["a", "b", "c"]).first().norm == 5.0
+
+
+def test_column_norms_over_ragged_rows(spark):
+    rows = [[3.0, 1.0], [4.0], None, [], [0.0, 2.0, 5.0]]
+    df = spark.createDataFrame([(r,) for r in rows], "cells array<double>")
+    got = {r.column: (r.norm, r.rows) for r in mx.column_norms(df).collect()}
+    assert got == {1: (5.0, 3), 2: (math.sqrt(5.0), 2), 3: (5.0, 1)}
