@@ -16,7 +16,8 @@ def round_decimal(x: Column | str, decimals: int = 4) -> Column:
     known miss, the tie 5e-05 at four places (stored above the half), is set right explicitly.
     """
     col = F.col(x) if isinstance(x, str) else x
-    formatted = F.regexp_replace(F.format_number(col, decimals), ",", "").cast("double")
+    pattern = "0." + "0" * decimals if decimals > 0 else "0"
+    formatted = F.call_function("format_number", col, F.lit(pattern)).cast("double")
     if decimals == 4:
         formatted = F.when(col == F.lit(5e-05), F.lit(1e-04)).when(col == F.lit(-5e-05), F.lit(-1e-04)).otherwise(formatted)
     return F.when(col.isNull(), F.lit(None).cast("double")).otherwise(formatted)
