@@ -31,14 +31,19 @@ def reverse_edges(edges: DataFrame, src: str = "src", dst: str = "dst", node: st
 def adjacency_lists(edges: DataFrame, key: str, neighbor: str, node: str = "node", out: str = "sources", distinct: bool = False) -> DataFrame:
     """One row per ``key`` value with the sorted list of its ``neighbor`` values.
 
-    Every edge gives one list entry (repeats kept) unless ``distinct``. Spark aggregates partial lists
-    in each map task before the shuffle. A node's whole list is one row, so it must fit in a task's
-    memory; use ``reverse_edges`` for the flat form when a hub's list cannot.
+    Every edge gives one list entry (repeats kept) unless ``distinct``. Repeated edges are first
+    counted per (key, neighbor) pair, which Spark does partly inside each map task, so copies of an
+    edge cross the shuffle as one counted pair and are expanded only in the final list. A node's
+    whole list is one row, so it must fit in a task's memory; use ``reverse_edges`` for the flat
+    form when a hub's list cannot.
     """
     kept = edges.where(F.col(key).isNotNull() & F.col(neighbor).isNotNull())
+    pairs = kept.groupBy(F.col(key).alias("_k"), F.col(neighbor).alias("_n")).agg(F.count(F.lit(1)).alias("_c"))
+    runs = pairs.groupBy(F.col("_k").alias(node)).agg(F.sort_array(F.collect_list(F.struct("_n", "_c"))).alias("_runs"))
     if distinct:
-        kept = kept.select(key, neighbor).distinct()
-    return kept.groupBy(F.col(key).alias(node)).agg(F.sort_array(F.collect_list(neighbor)).alias(out))
+        return runs.select(node, F.transform("_runs", lambda r: r.getField("_n")).alias(out))
+    expanded = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r.getField("_n"), r.getField("_c").cast("int"))))
+    return runs.select(node, expanded.alias(out))
 
 
 def in_neighbor_lists(edges: DataFrame, src: str = "src", dst: str = "dst", node: str = "node", out: str = "sources") -> DataFrame:
