@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,12 +138,19 @@ def pagerank(
     folder = run_dir(spark, "pagerank")
     table = f"keelson_pagerank_{uuid.uuid4().hex[:12]}"
     weighted = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_w")).alias("p"))
-    weighted.write.bucketBy(parts, "u").option("path", f"{folder}/edges").saveAsTable(table)
-    links = spark.table(table)
+    try:
+        weighted.write.bucketBy(parts, "u").option("path", f"{folder}/edges").saveAsTable(table)
+        links = spark.table(table)
+    except (AnalysisException, Py4JError):
+        # No usable session catalog (say, an unwritable warehouse folder): keep the edges in a
+        # checkpoint instead; each step then shuffles them.
+        table = None
+        links = weighted.repartition(parts, "u").checkpoint()
     nodes = links.select(F.col("u").alias("node")).union(links.select(F.col("v").alias("node"))).distinct().checkpoint()
     n = nodes.count()
     if n == 0:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if table:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
         return nodes.select("node", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
     # Values are kept for nodes with in-links only; every other node stays at ``base``.
@@ -164,7 +173,8 @@ def pagerank(
         if change is not None and change < tolerance:
             break
     x = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(base)).alias("x")).checkpoint()
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if table:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
