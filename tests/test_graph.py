@@ -133,3 +133,19 @@ def test_connected_components_match_union_find(spark):
     want = {v: min(members) for members in groups.values() for v in members}
     got = {r.node: r.component for r in g.weakly_connected_components(edges_df(spark, pairs)).collect()}
     assert got == want
+
+
+def test_pagerank_without_a_usable_catalog(spark, monkeypatch):
+    from py4j.protocol import Py4JError
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    def refuse(self, *args, **kwargs):
+        raise Py4JError("catalog unavailable")
+
+    pairs = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "d"), ("e", "a")]
+    want = python_pagerank(pairs)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
+    got = {r.node: r.rank for r in g.pagerank(edges_df(spark, pairs)).collect()}
+    assert set(got) == set(want)
+    for v in want:
+        assert got[v] == pytest.approx(want[v], rel=1e-6)
