@@ -106,6 +106,10 @@ def reciprocal_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     return both.where(F.col("_lo") != F.col("_hi")).select("node_a", "node_b")
 
 
+# Bucketing is skipped when one source holds more edges than this many buckets' fair share.
+HOT_SOURCE_BUCKETS = 4
+
+
 def pagerank(
     edges: DataFrame,
     src: str = "src",
@@ -138,14 +142,21 @@ def pagerank(
     folder = run_dir(spark, "pagerank")
     table = f"keelson_pagerank_{uuid.uuid4().hex[:12]}"
     weighted = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_w")).alias("p"))
-    try:
-        weighted.write.bucketBy(parts, "u").option("path", f"{folder}/edges").saveAsTable(table)
-        links = spark.table(table)
-    except (AnalysisException, Py4JError):
-        # No usable session catalog (say, an unwritable warehouse folder): keep the edges in a
-        # checkpoint instead; each step then shuffles them.
+    # A source holding several buckets' worth of edges would make its bucket a straggler in every
+    # step; then the edges are shuffled each step instead, where adaptive execution splits a skewed
+    # partition of the join.
+    sizes = out_w.agg(F.sum("out_w").alias("edges"), F.max("out_w").alias("hottest")).first()
+    hot_source = sizes["edges"] and sizes["hottest"] > HOT_SOURCE_BUCKETS * sizes["edges"] / parts
+    links = None
+    if not hot_source:
+        try:
+            weighted.write.bucketBy(parts, "u").option("path", f"{folder}/edges").saveAsTable(table)
+            links = spark.table(table)
+        except (AnalysisException, Py4JError):
+            links = None  # no usable session catalog, say an unwritable warehouse folder
+    if links is None:
         table = None
-        links = weighted.repartition(parts, "u").checkpoint()
+        links = weighted.checkpoint()
     nodes = links.select(F.col("u").alias("node")).union(links.select(F.col("v").alias("node"))).distinct().checkpoint()
     n = nodes.count()
     if n == 0:
@@ -159,7 +170,8 @@ def pagerank(
     while done < max_iterations:
         step = x
         for _ in range(min(iterations_per_checkpoint, max_iterations - done)):
-            current = links.join(step.select(F.col("node").alias("u"), "x").hint("shuffle_hash"), "u", "left")
+            values = step.select(F.col("node").alias("u"), "x")
+            current = links.join(values.hint("shuffle_hash") if table else values, "u", "left")
             contrib = current.groupBy(F.col("v").alias("node")).agg(
                 F.sum(F.col("p") * F.coalesce("x", F.lit(base))).alias("c")
             )

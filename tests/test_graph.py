@@ -149,3 +149,13 @@ def test_pagerank_without_a_usable_catalog(spark, monkeypatch):
     assert set(got) == set(want)
     for v in want:
         assert got[v] == pytest.approx(want[v], rel=1e-6)
+
+
+def test_pagerank_with_a_hot_source(spark):
+    rnd = random.Random(8)
+    # One source holds most edges, so the edge table is not bucketed.
+    pairs = [("hub", str(rnd.randint(0, 30))) for _ in range(200)] + [(str(rnd.randint(0, 30)), str(rnd.randint(0, 30))) for _ in range(40)]
+    want = python_pagerank(pairs)
+    got = {r.node: r.rank for r in g.pagerank(edges_df(spark, pairs)).collect()}
+    for v in want:
+        assert got[v] == pytest.approx(want[v], rel=1e-6)
