@@ -19,19 +19,38 @@ DELETED_MARKS = "‘’“”…★、。《》【】！，？"
 
 
 def _char_class(chars: str) -> str:
-    """A regex class matching a run of any of ``chars``, each written as a code-point escape."""
-    return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in chars) + "]+"
-
-
+    """A regex class matching a run of any of ``chars``, written as code-point escapes, with runs
+    of consecutive code points merged into ranges (fewer tests per character)."""
+    points = sorted({ord(c) for c in chars})
+    parts = []
+    start = prev = points[0]
+    for p in points[1:] + [None]:
+        if p is not None and p == prev + 1:
+            prev = p
+            continue
+        parts.append(f"\\x{{{start:X}}}" if start == prev else f"\\x{{{start:X}}}-\\x{{{prev:X}}}")
+        if p is not None:
+            start = prev = p
+    return "[" + "".join(parts) + "]+"
+
+
+# The same characters as a regex class (used by SQL engines without a translate-to-nothing).
 DELETED_PATTERN = _char_class(DELETED_DIGITS + DELETED_ASCII_PUNCTUATION + DELETED_MARKS)
 
 # Runs of Unicode white space: ASCII blanks plus no-break, ideographic and the other Unicode spaces.
 WHITESPACE_PATTERN = r"(?U)\s+"
 
 
+DELETED_CHARACTERS = DELETED_DIGITS + DELETED_ASCII_PUNCTUATION + DELETED_MARKS
+
+
 def strip_punctuation(text: Column | str) -> Column:
-    """``text`` with every digit and deleted punctuation mark removed; null stays null."""
-    return F.regexp_replace(_col(text), DELETED_PATTERN, "")
+    """``text`` with every digit and deleted punctuation mark removed; null stays null.
+
+    ``translate`` with an empty replacement deletes each listed character by a table lookup, which
+    is cheaper on long texts than a regular expression.
+    """
+    return F.translate(_col(text), DELETED_CHARACTERS, "")
 
 
 def tokenize(text: Column | str) -> Column:

@@ -112,10 +112,15 @@ def top_keywords(
 def keyword_counts_by_category(
     df: DataFrame, text: str, categories: str, stop_words: DataFrame, sep: str = "|", category_out: str = "category"
 ) -> DataFrame:
-    """Occurrences of every keyword of ``text`` within every category of its row."""
-    tokenized = df.where(F.col(text).isNotNull() & F.col(categories).isNotNull()).select(
-        F.col(categories).alias("_cats"), keyword_tokens(text).alias("_tokens")
+    """Occurrences of every keyword of ``text`` within every category of its row.
+
+    Words are counted per whole category list first (Spark does part of it in each map task), and
+    only those counts are fanned out to the list's categories and summed: rows sharing a category
+    list, such as every ``Drama|Comedy`` title, are expanded once per word, not once per occurrence.
+    """
+    tokens = df.where(F.col(text).isNotNull() & F.col(categories).isNotNull()).select(
+        F.col(categories).alias("_cats"), F.explode(keyword_tokens(text)).alias("word")
     )
-    per_category = explode_categories(tokenized, "_cats", sep, out=category_out)
-    words = per_category.select(category_out, F.explode("_tokens").alias("word"))
-    return keyword_counts(remove_stop_word_rows(words, stop_words, "word"), category_out, "word")
+    per_list = remove_stop_word_rows(tokens, stop_words, "word").groupBy("_cats", "word").agg(F.count(F.lit(1)).alias("_n"))
+    per_category = explode_categories(per_list, "_cats", sep, out=category_out)
+    return per_category.groupBy(category_out, "word").agg(F.sum("_n").alias("n"))

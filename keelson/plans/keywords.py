@@ -129,10 +129,14 @@ def document_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 most frequent keywords per document category, a category being a document's language
     or its source (both apply; equal values are one category): ``category, words``."""
     docs = read_table(spark, tables_dir, "documents").select("text", "lang", "source").where(F.col("text").isNotNull())
-    tokens = docs.select(F.array_compact(F.array("lang", "source")).alias("_cats"), keyword_tokens("text").alias("_tokens"))
-    per_category = tokens.select(F.explode("_cats").alias("category"), "_tokens")
-    words = kw.remove_stop_word_rows(per_category.select("category", F.explode("_tokens").alias("word")), stop_words(spark, tables_dir), "word")
-    top = kw.top_k_per_group(kw.keyword_counts(words, "category", "word"), "category", [F.desc("n"), F.asc("word")], TOP_K)
+    words = docs.select("lang", "source", F.explode(keyword_tokens("text")).alias("word"))
+    # Counted per (language, source) pair first; only those counts fan out to the two categories.
+    per_pair = kw.remove_stop_word_rows(words, stop_words(spark, tables_dir), "word").groupBy("lang", "source", "word").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_category = per_pair.select(F.explode(F.array_compact(F.array("lang", "source"))).alias("category"), "word", "_n")
+    counts = per_category.groupBy("category", "word").agg(F.sum("_n").alias("n"))
+    top = kw.top_k_per_group(counts, "category", [F.desc("n"), F.asc("word")], TOP_K)
     return kw.ranked_lists(top, "category", "word")
 
 
