@@ -116,3 +116,23 @@ def test_pagerank_matches_dense_iteration(spark, tables, links):
     got = {x.node: x.rank for x in graph.link_pagerank(spark, tables).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in nodes) < 1e-6
+
+
+def test_catalog_keyword_job_matches_python(spark, tables):
+    from keelson.functions.text import DELETED_CHARACTERS
+
+    stops = {w for (w,) in rows(f"SELECT word FROM '{tables}/stop_words.parquet'")}
+    deleted = str.maketrans("", "", DELETED_CHARACTERS)
+    counts = defaultdict(Counter)
+    for _, (_, title, genres) in expected_records(tables).items():
+        words = [w for w in title.translate(deleted).lower().split() if w not in stops]
+        for genre in genres.split("|"):
+            if genre:
+                counts[genre].update(words)
+    want = {}
+    for genre, c in counts.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        if ranked:
+            want[genre] = [w for w, _ in ranked]
+    got = {r.genre: r.words for r in keywords.catalog_top_keywords_job(spark, tables).collect()}
+    assert got == want

@@ -132,3 +132,19 @@ def test_k_sweep_agrees_with_single_k_runs(spark):
     for k in (1, 3, 5):
         loo = knn.leave_one_out_predictions(df, "id", FEATURES, "species", k).collect()
         assert sweep[k] == (len(loo), sum(r.actual == r.predicted for r in loo))
+
+
+def test_approximate_search_mostly_agrees_with_exact(spark):
+    rnd = random.Random(21)
+    centers = {"p": 0.2, "q": 0.5, "r": 0.8}
+    rows = []
+    for i in range(1, 601):
+        lab = rnd.choice("pqr")
+        rows.append((i, *[min(1.0, max(0.0, rnd.gauss(centers[lab], 0.08))) for _ in range(4)], lab if i % 10 else None))
+    df = samples(spark, rows)
+    exact = {r.id: r.species for r in knn.knn_classify(df, "id", FEATURES, "species", 15).collect()}
+    approx = {r.id: r.species for r in knn.knn_classify(df, "id", FEATURES, "species", 15, approximate=True).collect()}
+    assert set(approx) == set(exact)
+    assert sum(approx[q] == exact[q] for q in exact) >= 0.9 * len(exact)
+    truth = {r[0]: "pqr"[min(range(3), key=lambda j: abs(sum(r[1:5]) / 4 - (0.2, 0.5, 0.8)[j]))] for r in rows if r[5] is None}
+    assert sum(approx[q] == truth[q] for q in truth) >= 0.9 * len(truth)

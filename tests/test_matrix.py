@@ -63,3 +63,11 @@ def test_column_norms_over_ragged_rows(spark):
     df = spark.createDataFrame([(r,) for r in rows], "cells array<double>")
     got = {r.column: (r.norm, r.rows) for r in mx.column_norms(df).collect()}
     assert got == {1: (5.0, 3), 2: (math.sqrt(5.0), 2), 3: (5.0, 1)}
+
+
+def test_sampled_norm_estimates_equal_rows_closely(spark):
+    df = spark.createDataFrame([([3.0, 4.0],) for _ in range(20000)], "cells array<double>")
+    row = mx.sampled_frobenius_norm(df, fraction=0.1, seed=3).first()
+    exact = 5.0 * math.sqrt(20000)
+    assert abs(row.norm_estimate - exact) <= 0.05 * exact
+    assert row.sample_fraction == 0.1 and 1500 < row.sampled_rows < 2500
