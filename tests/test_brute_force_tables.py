@@ -136,3 +136,23 @@ def test_catalog_keyword_job_matches_python(spark, tables):
             want[genre] = [w for w, _ in ranked]
     got = {r.genre: r.words for r in keywords.catalog_top_keywords_job(spark, tables).collect()}
     assert got == want
+
+
+def test_connected_components_match_union_find(spark, tables, links):
+    parent = {}
+
+    def find(v):
+        parent.setdefault(v, v)
+        root = v
+        while parent[root] != root:
+            root = parent[root]
+        while parent[v] != root:
+            parent[v], v = root, parent[v]
+        return root
+
+    for s, d in links:
+        a, b = find(s), find(d)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    got = {r.node: r.component for r in graph.link_connected_components(spark, tables).collect()}
+    assert got == {v: find(v) for v in list(parent)}
