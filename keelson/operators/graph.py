@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.protocol import Py4JError
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -151,7 +152,9 @@ def pagerank(
     if not hot_source:
         try:
             weighted.write.bucketBy(parts, "u").option("path", f"{folder}/edges").saveAsTable(table)
-            links = spark.table(table)
+            # Kept in memory (spilling to disk) with its bucketing: steps skip decoding Parquet, and a
+            # lost block is read again from the bucket files.
+            links = spark.table(table).persist(StorageLevel.MEMORY_AND_DISK)
         except (AnalysisException, Py4JError):
             links = None  # no usable session catalog, say an unwritable warehouse folder
     if links is None:
@@ -186,6 +189,7 @@ def pagerank(
             break
     x = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(base)).alias("x")).checkpoint()
     if table:
+        links.unpersist()
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
