@@ -216,7 +216,8 @@ def nodes_reaching(edges: DataFrame, target: str, src: str = "src", dst: str = "
         if step.isEmpty():
             break
         found.append(step)
-        reached = reached.union(step).checkpoint()
+        # A union of checkpointed rounds: a short plan with nothing to recompute.
+        reached = reached.union(step)
         frontier = step
     if not found:
         return spark.createDataFrame([], "node string, hops int")
