@@ -1,0 +1,41 @@
+"""Connected components of a graph of links between 64-bit keys, by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keelson.session import work_dir
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The smallest key linked to each key of ``links`` (columns ``a``, ``b``): columns ``node``, ``component``.
+
+    Each round points every node at its smallest neighbour, follows the pointers to their ends, and goes on
+    with the links between the ends. That at least halves the nodes that still have links, so the number of
+    rounds grows with the logarithm of the longest chain. No node's neighbours meet in one row. Keys without
+    a link to another key have no row.
+    """
+    work_dir(links.sparkSession)
+    links = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    found = None
+    while not links.isEmpty():
+        both = links.union(links.select(F.col("b"), F.col("a")))
+        heads = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+        heads = heads.select("node", F.least("node", "component").alias("component")).checkpoint()
+        while True:
+            ends = heads.select(F.col("node").alias("component"), F.col("component").alias("_next"))
+            heads = heads.join(ends, "component").select("node", F.col("_next").alias("component"), (F.col("_next") != F.col("component")).alias("_moved")).checkpoint()
+            moved = not heads.where("_moved").isEmpty()
+            heads = heads.drop("_moved")
+            if not moved:
+                break
+        for end in ("a", "b"):
+            links = links.join(heads.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+        links = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+        if found is None:
+            found = heads
+        else:
+            onward = heads.select(F.col("node").alias("component"), F.col("component").alias("_next"))
+            found = found.join(onward, "component", "left").select("node", F.coalesce("_next", "component").alias("component")).checkpoint()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")) if found is None else found
