@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.llm import byte_bpe, exact_dedup, jaccard_join, source_mix, toxicity
-from keelson.llm.queries import rank_file
+from keelson.llm.queries import tokenizer_file
 from keelson.session import read_table, run_dir
 
 
@@ -36,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every document of the mix: ``doc_id, ids``."""
-    return byte_bpe.encode_documents(docs, rank_file())
+    return byte_bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

@@ -22,7 +22,7 @@ from keelson.llm.words import SpanHasher, slices, span_hashes
 
 # The split pattern that belongs to the rank files, as published with them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 800_000
 _NO_PAIR = 1 << 62
 _POSITION_BITS = 34
 _POSITION = (1 << _POSITION_BITS) - 1

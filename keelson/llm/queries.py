@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.llm import byte_bpe, exact_dedup, jaccard_join, source_mix, toxicity
+from keelson.llm import byte_bpe, exact_dedup, jaccard_join, licenses, source_mix, token_counts, toxicity, url_filters
 from keelson.session import read_table
 
 
@@ -24,14 +24,14 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "repeats")
 
 
-def rank_file(name: str = "byte_bpe_50k.tiktoken") -> str:
-    """The path of a rank file in the folder that the environment variable TOKENIZER_DIR names."""
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def byte_bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document by a byte-level BPE, decode the ids, and return the digests of both."""
-    return byte_bpe.round_trip_digests(read_table(spark, tables_dir, "documents"), rank_file())
+    return byte_bpe.round_trip_digests(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +42,27 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its number of five-word shingles and its group of documents at least 80% alike."""
     return jaccard_join.jaccard_components(read_table(spark, tables_dir, "documents"), percent=80)
+
+
+# What to block and allow, as verdict, host and beginning of the path.
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict of the url rules on every page."""
+    return url_filters.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of unigram tokens of every document."""
+    return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
