@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.llm import byte_bpe, exact_dedup, jaccard_join, licenses, source_mix, token_counts, toxicity, url_filters
+from keelson.llm import byte_bpe, exact_dedup, jaccard_join, licenses, source_mix, substring_dedup, token_counts, toxicity, url_filters
 from keelson.session import read_table
 
 
@@ -66,3 +66,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in every document."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one."""
+    return substring_dedup.repeated_passages(read_table(spark, tables_dir, "documents"), min_words=50, percent=80)
