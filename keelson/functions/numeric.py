@@ -24,12 +24,12 @@ def round_decimal(x: Column | str, decimals: int = 4) -> Column:
 
 
 def sum_of_squares(values: Column | str) -> Column:
-    """Sum of the squares of an array's elements, added left to right; null or empty gives 0.0.
+    """Sum of the squares of an array's elements, added left to right; null or empty gives 0.0, null elements count as 0.
 
     Squares that overflow give Infinity, as double arithmetic does.
     """
     arr = F.col(values) if isinstance(values, str) else values
-    return F.coalesce(F.aggregate(arr, F.lit(0.0).cast("double"), lambda acc, v: acc + v * v), F.lit(0.0))
+    return F.coalesce(F.aggregate(arr, F.lit(0.0).cast("double"), lambda acc, v: acc + F.coalesce(v * v, F.lit(0.0))), F.lit(0.0))
 
 
 def squared_distance(left: Sequence[Column], right: Sequence[Column]) -> Column:

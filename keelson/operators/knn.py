@@ -247,9 +247,6 @@ def nearest_neighbors(
             .where(F.col("_rank") <= k)
             .checkpoint()
         )
-        if approximate:
-            parts.append(cand)
-            break
         stats = cand.groupBy("_qid").agg(F.max("_rank").alias("_found"), F.max("_dist").alias("_kth"))
         # Distance from the query to the nearest face of its box that has grid cells beyond it.
         gaps = []
@@ -269,7 +266,9 @@ def nearest_neighbors(
         judged = pending.join(stats, "_qid", "left").withColumn("_gap", gap)
         everything = F.col("_gap") >= F.lit(INFINITE_GAP)
         enough = F.coalesce(F.col("_found"), F.lit(0)) >= k
-        resolved = everything | (enough & (F.col("_kth") < F.col("_gap") - F.lit(DISTANCE_MARGIN)))
+        # An approximate search is content with any k candidates; an exact one needs proof that none is nearer.
+        proven = F.lit(True) if approximate else F.col("_kth") < F.col("_gap") - F.lit(DISTANCE_MARGIN)
+        resolved = everything | (enough & proven)
         next_r = F.least(
             F.lit(max(sizes)),
             F.when(resolved, F.col("_R")).when(enough, F.greatest(F.col("_R") + 1, needed)).otherwise(F.col("_R") * 2 + 1),

@@ -6,7 +6,7 @@ map-side before the shuffle, so memory per group stays fixed however many rows t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Items tracked by the frequent-items sketch; its count error stays below about 3.5 / this size
@@ -19,11 +19,20 @@ EXACT_BELOW = 200
 
 
 def approx_top_items(df: DataFrame, group: str, item: str, k: int, tracked: int = FREQUENT_ITEMS_TRACKED) -> DataFrame:
-    """Per group, about the ``k`` most frequent items with estimated counts ``n_est``, in bounded memory."""
+    """Per group, about the ``k`` most frequent items with estimated counts ``n_est``.
+
+    The sketch names only items whose count passes its error bound. In a group of many equally rare items
+    that can be fewer than ``k``; the items of such groups are counted exactly instead.
+    """
     top = df.groupBy(group).agg(F.expr(f"approx_top_k(`{item}`, {int(k)}, {int(tracked)})").alias("_top"))
-    return top.select(group, F.explode("_top").alias("_e")).select(
+    enough = top.where(F.size("_top") >= k).select(group, F.explode("_top").alias("_e")).select(
         group, F.col("_e.item").alias(item), F.col("_e.count").cast("bigint").alias("n_est")
     )
+    short = top.where(F.size("_top") < k).select(group)
+    counts = df.join(short, group, "left_semi").where(F.col(item).isNotNull()).groupBy(group, item).agg(F.count(F.lit(1)).alias("n_est"))
+    order = Window.partitionBy(group).orderBy(F.desc("n_est"), F.asc(item))
+    exact = counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
+    return enough.unionByName(exact.select(group, item, "n_est"))
 
 
 def heavy_hitters(df: DataFrame, item: str, min_share: float, tracked: int = FREQUENT_ITEMS_TRACKED) -> DataFrame:

@@ -24,7 +24,7 @@ TOP_K = 10
 
 def distinct_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The movie catalog with repeated rows (copies sharing a movie_id) counted once."""
-    return read_table(spark, tables_dir, "movies").select("movie_id", "title", "genres").dropDuplicates(["movie_id"])
+    return read_table(spark, tables_dir, "movies").select("movie_id", "title", "genres").distinct()
 
 
 def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ NEIGHBORS = 15
 
 def distinct_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples with repeated rows counted once."""
-    return read_table(spark, tables_dir, "samples").select("sample_id", *SAMPLE_FEATURES, "species").dropDuplicates(["sample_id"])
+    return read_table(spark, tables_dir, "samples").select("sample_id", *SAMPLE_FEATURES, "species").distinct()
 
 
 def _train_and_queries(spark: SparkSession, tables_dir: str):

@@ -13,7 +13,7 @@ _RECORD_SCHEMA = "movie_id bigint, title string, genres string"
 
 def clean_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Remove one trailing carriage return from every line."""
-    return lines.withColumn(line, F.regexp_replace(F.col(line), "\r$", ""))
+    return lines.withColumn(line, F.regexp_replace(F.col(line), r"\r\z", ""))
 
 
 def is_record_line(line: str = "line"):

@@ -31,4 +31,6 @@ def read_samples_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_samples_csv(samples: DataFrame, path: str) -> None:
     """Write samples as CSV with the sample header; a null species becomes an empty field."""
     renamed = samples.select([samples[c].alias(h) for c, h in zip(["sample_id", *SAMPLE_FEATURES, "species"], SAMPLE_CSV_HEADER)])
-    renamed.write.option("header", True).option("quote", '"').option("escape", '"').mode("errorifexists").csv(path)
+    # Spark trims values on writing unless told not to.
+    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    renamed.write.options(**exact).option("header", True).option("quote", '"').option("escape", '"').mode("errorifexists").csv(path)
