@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from keelson.llm.components import components
 from keelson.llm.tables import keep_ids
 from keelson.llm.words import mix, shingle_sets, slices
-from keelson.session import run_dir
+from keelson.session import broadcast_if_small, run_dir
 
 # Cells of the table of shingle frequencies (4 bytes each), whatever the size of the corpus. Shingles that
 # share a cell look more frequent than they are, which costs time and never a link.
@@ -32,6 +32,8 @@ BLOCK = 1 << 16
 MOST_MATCHES = 6
 # What comparing two documents in full costs, in prefix entries read.
 COMPARISON = 4.0
+# Up to this many ids are broadcast to pick their texts (about 16 MB); beyond it, the texts are shuffled by id.
+BROADCAST_IDS = 1_000_000
 
 
 def _settled(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -146,15 +148,20 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
 
     involved = shared.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("token")
     shared = _settled(shared.join(involved, "token", "left_semi"), folder, "candidates")
-    first_of = members.where("n > 0").join(shared.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.min("id").alias("id"))
-    chosen = texts.join(first_of.select("id"), "id", "left_semi")
-    sets = _settled(chosen.select("text").mapInArrow(sets_of, "class bigint, shingles array<bigint>"), folder, "sets").dropDuplicates(["class"])
+
+    def links_among(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs whose whole sets are similar; only the texts of these classes are read again."""
+        classes = pairs.select("class").union(pairs.select("other")).distinct()
+        ids = members.join(classes, "class", "left_semi").groupBy("class").agg(F.min("id").alias("id")).select("id")
+        chosen = texts.join(broadcast_if_small(ids, BROADCAST_IDS), "id", "left_semi")
+        sets = _settled(chosen.select("text").mapInArrow(sets_of, "class bigint, shingles array<bigint>"), folder, f"{name}_sets")
+        return _settled(verified(pairs, sets, percent), folder, name)
 
     # Tie every class to the most typical one with which it shares a prefix shingle.
     typical = shared.groupBy("token").agg(F.max(F.struct("note", "class")).alias("other"))
     tries = shared.join(typical, "token").select("class", "note", F.col("other.class").alias("other"), F.col("other.note").alias("other_note"))
     tried = _settled(similar_enough(tries, percent), folder, "tried")
-    links = _settled(verified(tried, sets, percent), folder, "links")
+    links = links_among(tried, "links")
     joined = components(links)
 
     # Then compare what is still in different components.
@@ -165,7 +172,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     ends = placed.select("token", F.col("component").alias("other_component"), F.col("class").alias("other"), F.col("note").alias("other_note"))
     pairs = meeting.join(placed, ["token", "component"]).join(ends, ["token", "other_component"])
     left = similar_enough(pairs.select("class", "note", "other", "other_note"), percent).join(tried, ["class", "other"], "left_anti")
-    more = _settled(verified(left, sets, percent), folder, "more")
+    more = links_among(_settled(left, folder, "left"), "more")
     if not more.isEmpty():
         joined = components(links.union(more))
 
