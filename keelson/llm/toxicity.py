@@ -71,7 +71,7 @@ class OrdinalModel:
 
 def associations(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """How many standard deviations each slot's share of toxic texts lies from the share among all texts."""
-    row = np.repeat(np.arange(len(toxic)), np.diff(bounds))
+    row = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(bounds))
     texts = np.bincount(slots, minlength=SLOTS)
     share = toxic.mean()
     return (np.bincount(slots, toxic[row], minlength=SLOTS) - texts * share) / np.sqrt(texts * share * (1 - share) + 1e-9)
@@ -96,7 +96,7 @@ def fit_ordinal(slots: np.ndarray, bounds: np.ndarray, grades: np.ndarray, stren
     thresholds are kept ordered as one free value and positive gaps.
     """
     n, cuts = len(grades), max(1, int(grades.max(initial=0)))
-    row = np.repeat(np.arange(n), np.diff(bounds))
+    row = np.repeat(np.arange(n, dtype=np.int32), np.diff(bounds))
     scale = np.where(np.abs(strength) > STRONG, np.minimum(np.abs(strength) / STRONG, 5.0), 0.0)
     chosen = np.flatnonzero(scale)
     place = np.full(SLOTS, -1)
@@ -143,12 +143,16 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000,
     rows = docs.where(F.col(text_col).isNotNull()).join(chosen, F.col(id_col) == F.col("_id")).select(F.col(text_col).alias("text"), "_toxic", "_id")
     # Counted in slices, so that only hashed features of the sample meet on the driver.
     kind = "_id string, toxic int, slots array<int>"
-    sample = rows.select(F.col("_id").cast("string"), "_toxic", "text").mapInArrow(_feature_rows, kind).toPandas().sort_values("_id")
-    toxic = sample["toxic"].to_numpy(np.int64)
+    sample = rows.select(F.col("_id").cast("string"), "_toxic", "text").mapInArrow(_feature_rows, kind).toArrow()
+    order = sample["_id"].combine_chunks().to_numpy(zero_copy_only=False).argsort(kind="stable")
+    toxic = sample["toxic"].to_numpy().astype(np.int64)[order]
     if not len(toxic) or toxic.min() == toxic.max():
         return OrdinalModel(np.zeros(SLOTS), np.array([20.0, 21.0]))
-    slots = np.concatenate(sample["slots"].tolist()).astype(np.int64)
-    bounds = np.cumsum([0] + [len(s) for s in sample["slots"]])
+    found = sample["slots"].combine_chunks()
+    values, starts = found.values.to_numpy(), found.offsets.to_numpy()
+    slots = np.concatenate([values[starts[i] : starts[i + 1]] for i in order])
+    bounds = np.concatenate([[0], np.cumsum(np.diff(starts)[order])])
+    del sample, found, values
     strength = associations(slots, bounds, toxic)
     return fit_ordinal(slots, bounds, severity_grades(slots, bounds, toxic, strength), strength)
 
