@@ -124,7 +124,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, i
     Returns ``id, start, words`` (the passage, in words), ``first_id, first_start, first_words`` (where it
     stands in the document with the smallest id among those that share its seeds) and ``identity``. The first
     document appears only as ``first_id``. Words are told apart by white space, A-Z counts as a-z. Null and
-    short texts, documents with a null id, and passages repeated in one document alone have no rows. Rows
+    short texts, documents with a null id, passages repeated in one document alone, and runs of one repeated
+    word have no rows. Rows
     repeated with one id count once; other columns are ignored.
     """
     folder = run_dir(docs.sparkSession, "passages")
