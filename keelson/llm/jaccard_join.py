@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.components import components
@@ -88,18 +88,20 @@ class Frequencies:
         usual = float(cells.mean())
         self.excess = np.maximum(0.0, cells - usual - 4.0 * np.sqrt(usual) - 1.0).astype(np.float32)
         self.digits = np.log2(1.0 + self.excess)
-        self.rank = np.ceil(self.digits).astype(np.uint8)
+        place = np.unique(cells, return_inverse=True)[1]
+        self.rank = (place // (1 + (int(place.max()) >> 16))).astype(np.uint16)
 
 
 def prefix(shingles: np.ndarray, table: Frequencies, percent: int) -> tuple[np.ndarray, int]:
     """The prefix of a set in the global order, and how many of its shingles a similar set must share.
 
-    The order goes by the number of binary digits of a shingle's excess frequency, then by the shingle.
+    The order goes by the count of a shingle's cell, then by the shingle. A fifth of a set makes a prefix, so
+    even a shingle that stands out little from its cell's chance neighbours rarely gets into one.
     """
     n = len(shingles)
     needed = -(-percent * n // 100)
     cells = (shingles & np.uint64(CELLS - 1)).astype(np.int64)
-    order = (table.rank[cells].astype(np.uint64) << np.uint64(58)) | (shingles >> np.uint64(6))
+    order = (table.rank[cells].astype(np.uint64) << np.uint64(48)) | (shingles >> np.uint64(16))
     longest = min(n, n - needed + MOST_MATCHES)
     first = np.argpartition(order, longest - 1)[:longest]
     first = first[np.lexsort((shingles[first], order[first]))]
@@ -137,11 +139,14 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
             sizes = [len(first) for first, _ in found]
             tokens = np.concatenate([np.zeros(0, np.uint64), *[first for first, _ in found]]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens), pa.array(np.repeat(class_keys(sets), sizes)), pa.array(np.repeat(np.array(notes, np.int64), sizes))],
-                ["token", "class", "note"],
+                [
+                    pa.array(tokens), pa.array(np.repeat(class_keys(sets), sizes)), pa.array(np.repeat(np.array(notes, np.int64), sizes)),
+                    pa.array(np.concatenate([np.zeros(0, np.int32), *[np.arange(size, dtype=np.int32) for size in sizes]])),
+                ],
+                ["token", "class", "note", "at"],
             )
 
-    entries = _settled(texts.select("text").mapInArrow(entries_of, "token bigint, class bigint, note bigint"), folder, "entries")
+    entries = _settled(texts.select("text").mapInArrow(entries_of, "token bigint, class bigint, note bigint, at int"), folder, "entries")
     # Only shingles in the prefixes of several classes make candidates.
     repeated = entries.groupBy("token").agg(F.count(F.lit(1)).alias("count")).where("count > 1").select("token")
     shared = _settled(entries.join(repeated, "token", "left_semi").distinct(), folder, "shared")
@@ -164,13 +169,18 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     links = links_among(tried, "links")
     joined = components(links)
 
-    # Then compare what is still in different components.
-    placed = shared.join(joined.withColumnRenamed("node", "class"), "class", "left")
+    # Then compare what is still in different components. What two sets share before a shingle lies in both
+    # prefixes, so a shingle before it that no other prefix has is shared by neither: "most" is what the set can
+    # still share with a set that has this shingle.
+    before = F.row_number().over(Window.partitionBy("class").orderBy("at")) - 1
+    placed = shared.withColumn("most", set_size("note") - F.col("at") + before)
+    placed = placed.join(joined.withColumnRenamed("node", "class"), "class", "left")
     placed = placed.withColumn("component", F.coalesce("component", "class"))
     meeting = placed.select("token", "component").distinct()
     meeting = meeting.join(meeting.select("token", F.col("component").alias("other_component")), "token").where("component < other_component")
-    ends = placed.select("token", F.col("component").alias("other_component"), F.col("class").alias("other"), F.col("note").alias("other_note"))
+    ends = placed.select("token", F.col("component").alias("other_component"), F.col("class").alias("other"), F.col("note").alias("other_note"), F.col("most").alias("other_most"))
     pairs = meeting.join(placed, ["token", "component"]).join(ends, ["token", "other_component"])
+    pairs = pairs.where(F.least("most", "other_most") * (100 + percent) >= (set_size("note") + set_size("other_note")) * percent)
     left = similar_enough(pairs.select("class", "note", "other", "other_note"), percent).join(tried, ["class", "other"], "left_anti")
     more = links_among(_settled(left, folder, "left"), "more")
     if not more.isEmpty():
@@ -196,6 +206,11 @@ def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(class_keys(sets)), pa.ListArray.from_arrays(bounds, values)], ["class", "shingles"])
 
 
+def set_size(note: str) -> Column:
+    """The size of a set, from its note."""
+    return F.shiftright(F.col(note), 4).bitwiseAND((1 << 36) - 1)
+
+
 def similar_enough(shared: DataFrame, percent: int) -> DataFrame:
     """The pairs of different classes that share enough prefix shingles and whose sizes allow the similarity.
 
@@ -207,7 +222,7 @@ def similar_enough(shared: DataFrame, percent: int) -> DataFrame:
         F.when(turn, F.col("other_note")).otherwise(F.col("note")).alias("note"),
         F.when(turn, F.col("note")).otherwise(F.col("other_note")).alias("other_note"),
     )
-    size, other_size = (F.shiftright(F.col(c), 4).bitwiseAND((1 << 36) - 1) for c in ("note", "other_note"))
+    size, other_size = set_size("note"), set_size("other_note")
     fits = F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent
     needed = F.least(F.col("note").bitwiseAND(15), F.col("other_note").bitwiseAND(15))
     counted = pairs.where(fits).groupBy("class", "other").agg(F.count(F.lit(1)).alias("count"), F.first(needed).alias("needed"))
