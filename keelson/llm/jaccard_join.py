@@ -164,7 +164,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
 
     # Tie every class to the most typical one with which it shares a prefix shingle.
     typical = shared.groupBy("token").agg(F.max(F.struct("note", "class")).alias("other"))
-    tries = shared.join(typical, "token").select("class", "note", F.col("other.class").alias("other"), F.col("other.note").alias("other_note"))
+    tries = shared.join(typical, "token").select("class", "note", F.col("other.class").alias("other"), F.col("other.note").alias("other_note"), set_size("note").alias("rest"))
     tried = _settled(similar_enough(tries, percent), folder, "tried")
     links = links_among(tried, "links")
     joined = components(links)
@@ -173,15 +173,15 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     # prefixes, so a shingle before it that no other prefix has is shared by neither: "most" is what the set can
     # still share with a set that has this shingle.
     before = F.row_number().over(Window.partitionBy("class").orderBy("at")) - 1
-    placed = shared.withColumn("most", set_size("note") - F.col("at") + before)
+    placed = shared.withColumn("rest", set_size("note") - F.col("at") - 1).withColumn("most", F.col("rest") + 1 + before)
     placed = placed.join(joined.withColumnRenamed("node", "class"), "class", "left")
     placed = placed.withColumn("component", F.coalesce("component", "class"))
     meeting = placed.select("token", "component").distinct()
     meeting = meeting.join(meeting.select("token", F.col("component").alias("other_component")), "token").where("component < other_component")
-    ends = placed.select("token", F.col("component").alias("other_component"), F.col("class").alias("other"), F.col("note").alias("other_note"), F.col("most").alias("other_most"))
+    ends = placed.select("token", F.col("component").alias("other_component"), F.col("class").alias("other"), F.col("note").alias("other_note"), F.col("most").alias("other_most"), F.col("rest").alias("other_rest"))
     pairs = meeting.join(placed, ["token", "component"]).join(ends, ["token", "other_component"])
     pairs = pairs.where(F.least("most", "other_most") * (100 + percent) >= (set_size("note") + set_size("other_note")) * percent)
-    left = similar_enough(pairs.select("class", "note", "other", "other_note"), percent).join(tried, ["class", "other"], "left_anti")
+    left = similar_enough(pairs.select("class", "note", "other", "other_note", F.least("rest", "other_rest").alias("rest")), percent).join(tried, ["class", "other"], "left_anti")
     more = links_among(_settled(left, folder, "left"), "more")
     if not more.isEmpty():
         joined = components(links.union(more))
@@ -214,19 +214,22 @@ def set_size(note: str) -> Column:
 def similar_enough(shared: DataFrame, percent: int) -> DataFrame:
     """The pairs of different classes that share enough prefix shingles and whose sizes allow the similarity.
 
-    ``shared`` has a row for each pair and shared shingle. A note holds typicality, set size and required matches.
+    ``shared`` has a row for each pair and shared shingle. A note holds typicality, set size and required matches;
+    ``rest`` is how many elements the two sets can share at most after this shingle.
     """
     turn = F.col("class") > F.col("other")
     pairs = shared.where("class <> other").select(
         F.least("class", "other").alias("class"), F.greatest("class", "other").alias("other"),
         F.when(turn, F.col("other_note")).otherwise(F.col("note")).alias("note"),
-        F.when(turn, F.col("note")).otherwise(F.col("other_note")).alias("other_note"),
+        F.when(turn, F.col("note")).otherwise(F.col("other_note")).alias("other_note"), "rest",
     )
     size, other_size = set_size("note"), set_size("other_note")
     fits = F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent
     needed = F.least(F.col("note").bitwiseAND(15), F.col("other_note").bitwiseAND(15))
-    counted = pairs.where(fits).groupBy("class", "other").agg(F.count(F.lit(1)).alias("count"), F.first(needed).alias("needed"))
-    return counted.where("count >= needed").select("class", "other")
+    # A similarity of percent / 100 takes (size + other_size) * percent / (100 + percent) shared elements.
+    spare = F.col("rest") * (100 + percent) - (size + other_size) * percent
+    counted = pairs.where(fits).groupBy("class", "other").agg(F.count(F.lit(1)).alias("count"), F.first(needed).alias("needed"), F.min(spare).alias("spare"))
+    return counted.where((F.col("count") >= F.col("needed")) & (F.col("count") * (100 + percent) + F.col("spare") >= 0)).select("class", "other")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
