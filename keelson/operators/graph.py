@@ -54,6 +54,30 @@ def in_neighbor_lists(edges: DataFrame, src: str = "src", dst: str = "dst", node
     return adjacency_lists(edges, dst, src, node, out)
 
 
+def in_neighbor_pages(edges: DataFrame, src: str = "src", dst: str = "dst", page_size: int = 1000) -> DataFrame:
+    """The sorted in-neighbor lists cut into numbered pages: ``node, page, sources``.
+
+    Every page but a node's last one holds ``page_size`` sources, one per edge, and a node's pages joined in
+    order are its whole list. No task holds a whole list: edges are sorted across partitions, numbered within
+    each, and shifted by how many edges of the node lie in earlier partitions.
+    """
+    work_dir(edges.sparkSession)
+    counted = reverse_edges(edges, src, dst).groupBy("node", "source").agg(F.count(F.lit(1)).alias("n"))
+    dealt = counted.repartitionByRange("node", "source").withColumn("part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy("node").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = dealt.groupBy("node", "part").agg(F.sum("n").alias("edges"))
+    shifts = parts.select("node", "part", F.coalesce(F.sum("edges").over(earlier), F.lit(0)).alias("shift"))
+    so_far = Window.partitionBy("node", "part").orderBy("source").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = dealt.withColumn("end", F.sum("n").over(so_far)).join(shifts, ["node", "part"]).withColumn("end", F.col("end") + F.col("shift"))
+    # A repeated edge can fill several pages.
+    begin, size = F.col("end") - F.col("n"), F.lit(page_size)
+    paged = placed.select("node", "source", "end", begin.alias("begin"), F.explode(F.sequence(F.floor(begin / size), F.floor((F.col("end") - 1) / size))).alias("page"))
+    copies = F.least("end", (F.col("page") + 1) * size) - F.greatest("begin", F.col("page") * size)
+    lists = paged.select("node", (F.col("page") + 1).cast("int").alias("page"), F.struct("source", copies.cast("int").alias("n")).alias("entry"))
+    entries = F.array_sort(F.collect_list("entry"))
+    return lists.groupBy("node", "page").agg(F.flatten(F.transform(entries, lambda e: F.array_repeat(e["source"], e["n"]))).alias("sources"))
+
+
 def out_neighbor_lists(edges: DataFrame, src: str = "src", dst: str = "dst", node: str = "node", out: str = "targets") -> DataFrame:
     """For every node with an out-link, the sorted targets of all its out-links (one per edge)."""
     return adjacency_lists(valid_edges(edges, src, dst), src, dst, node, out)
@@ -129,12 +153,13 @@ def pagerank(
     map, which needs no global sum per step, and divides by ``sum(x)`` at the end. Each step is a
     join of the weighted edges with the current values and an aggregate by target; steps are chained
     lazily and checkpointed to the shared folder every ``iterations_per_checkpoint`` steps, where the
-    largest relative change over those steps is checked against ``tolerance``.
+    largest relative change over those steps is checked against ``tolerance``. Ranks that have not settled
+    after ``max_iterations`` steps raise an error.
     """
     spark = edges.sparkSession
     work_dir(spark)
     e = valid_edges(edges, src, dst).groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.count(F.lit(1)).alias("w"))
-    out_w = e.groupBy("u").agg(F.sum("w").alias("out_w"))
+    out_w = e.groupBy("u").agg(F.sum("w").alias("out_w"), F.count(F.lit(1)).alias("out_edges"))
     # The weighted edges are written once as a table bucketed by source, with as many buckets as
     # shuffle partitions. The aggregate of each step leaves the values hashed by node into the same
     # partitions, so the next step's join reads the edges in place: one shuffle per step, of
@@ -146,7 +171,7 @@ def pagerank(
     # A source holding several buckets' worth of edges would make its bucket a straggler in every
     # step; then the edges are shuffled each step instead, where adaptive execution splits a skewed
     # partition of the join.
-    sizes = out_w.agg(F.sum("out_w").alias("edges"), F.max("out_w").alias("hottest")).first()
+    sizes = out_w.agg(F.sum("out_edges").alias("edges"), F.max("out_edges").alias("hottest")).first()
     hot_source = sizes["edges"] and sizes["hottest"] > HOT_SOURCE_BUCKETS * sizes["edges"] / parts
     links = None
     if not hot_source:
@@ -160,37 +185,40 @@ def pagerank(
     if links is None:
         table = None
         links = weighted.checkpoint()
-    nodes = links.select(F.col("u").alias("node")).union(links.select(F.col("v").alias("node"))).distinct().checkpoint()
-    n = nodes.count()
-    if n == 0:
+    try:
+        nodes = links.select(F.col("u").alias("node")).union(links.select(F.col("v").alias("node"))).distinct().checkpoint()
+        n = nodes.count()
+        if n == 0:
+            return nodes.select("node", F.lit(0.0).alias("rank"))
+        base = (1.0 - damping) / n
+        # Values are kept for nodes with in-links only; every other node stays at ``base``.
+        x = links.groupBy(F.col("v").alias("node")).agg(F.lit(1.0 / n).alias("x")).checkpoint()
+        done = 0
+        while done < max_iterations:
+            step = x
+            for _ in range(min(iterations_per_checkpoint, max_iterations - done)):
+                values = step.select(F.col("node").alias("u"), "x")
+                current = links.join(values.hint("shuffle_hash") if table else values, "u", "left")
+                contrib = current.groupBy(F.col("v").alias("node")).agg(
+                    F.sum(F.col("p") * F.coalesce("x", F.lit(base))).alias("c")
+                )
+                step = contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("x"))
+                done += 1
+            step = step.checkpoint()
+            change = step.join(x.select("node", F.col("x").alias("prev")), "node").agg(
+                F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))
+            ).first()[0]
+            x = step
+            # Without in-links anywhere there is nothing to iterate.
+            if change is None or change < tolerance:
+                break
+        else:
+            raise RuntimeError(f"ranks still change by {change:.1e} after {done} steps; allow more steps or a larger tolerance")
+        x = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(base)).alias("x")).checkpoint()
+    finally:
         if table:
+            links.unpersist()
             spark.sql(f"DROP TABLE IF EXISTS {table}")
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    base = (1.0 - damping) / n
-    # Values are kept for nodes with in-links only; every other node stays at ``base``.
-    x = links.groupBy(F.col("v").alias("node")).agg(F.lit(1.0 / n).alias("x")).checkpoint()
-    done = 0
-    while done < max_iterations:
-        step = x
-        for _ in range(min(iterations_per_checkpoint, max_iterations - done)):
-            values = step.select(F.col("node").alias("u"), "x")
-            current = links.join(values.hint("shuffle_hash") if table else values, "u", "left")
-            contrib = current.groupBy(F.col("v").alias("node")).agg(
-                F.sum(F.col("p") * F.coalesce("x", F.lit(base))).alias("c")
-            )
-            step = contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("x"))
-            done += 1
-        step = step.checkpoint()
-        change = step.join(x.select("node", F.col("x").alias("prev")), "node").agg(
-            F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))
-        ).first()[0]
-        x = step
-        if change is not None and change < tolerance:
-            break
-    x = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(base)).alias("x")).checkpoint()
-    if table:
-        links.unpersist()
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 

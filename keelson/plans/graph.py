@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelson.operators import graph as g
 from keelson.operators.sketches import approx_distinct_per_group, heavy_hitters
 from keelson.session import read_table, run_dir
-from keelson.sources.edges import parse_edge_lines
+from keelson.sources.edges import parse_edge_lines, read_edge_list
 from keelson.sources.keyvalue import read_key_value, write_key_value
 from keelson.sources.pages import page_links
 
@@ -32,6 +32,11 @@ def read_edge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_edge_lines(read_table(spark, tables_dir, "edge_lines").select("line_id", "line"))
 
 
+def in_neighbor_pages_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """The reversed graph of the edge-list text files at ``path``, in pages of 1,000 in-neighbors."""
+    return g.in_neighbor_pages(read_edge_list(spark, path))
+
+
 def reverse_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every link reversed, flat: ``node, source``."""
     return g.reverse_edges(links(spark, tables_dir))

@@ -55,6 +55,23 @@ def keyword_genre_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.groupBy("word").agg(F.count(F.lit(1)).alias("genres"))
 
 
+def genre_keyword_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more often each genre's top 10 keywords occur in it than in the whole catalog.
+
+    Returns ``genre, word, n, n_catalog, lift``; lift is the word's share of the genre's keywords divided by its
+    share of the catalog's. In the catalog every movie counts once, with or without genres.
+    """
+    movies, stops = distinct_movies(spark, tables_dir), stop_words(spark, tables_dir)
+    counts = kw.keyword_counts_by_category(movies, "title", "genres", stops, category_out="genre")
+    top = kw.top_k_per_group(counts, "genre", [F.desc("n"), F.asc("word")], TOP_K)
+    sizes = counts.groupBy("genre").agg(F.sum("n").alias("n_genre"))
+    words = kw.explode_keywords(movies.where(F.col("title").isNotNull()).select("title"), "title", stops)
+    catalog = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_catalog"))
+    total = catalog.agg(F.sum("n_catalog")).first()[0] or 0
+    lift = (F.col("n") / F.col("n_genre")) / (F.col("n_catalog") / F.lit(total))
+    return top.join(sizes, "genre").join(catalog, "word").select("genre", "word", "n", "n_catalog", lift.alias("lift"))
+
+
 def top_keywords_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 most frequent title keywords over the whole catalog, whatever the genres: ``rank, word, n``."""
     movies = distinct_movies(spark, tables_dir).where(F.col("title").isNotNull())
@@ -215,6 +232,14 @@ c AS (SELECT category, word, count(*) AS n FROM w WHERE word <> '' AND word NOT
 r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY n DESC, word) AS rank FROM c)
 SELECT category, list(word ORDER BY rank) AS words FROM r WHERE rank <= 10 GROUP BY category
 """
+GENRE_KEYWORD_LIFT_SQL = f"""
+WITH g AS ({GENRE_KEYWORD_COUNTS_SQL}),
+c AS (SELECT word, count(*) AS n_catalog FROM (SELECT unnest(tokens) AS word FROM ({TOKENIZE_TITLES_SQL}))
+      WHERE word NOT IN (SELECT word FROM stop_words) GROUP BY word)
+SELECT t.genre, t.word, t.n, c.n_catalog,
+       (t.n / (SELECT sum(n) FROM g WHERE g.genre = t.genre)) / (c.n_catalog / (SELECT sum(n_catalog) FROM c)) AS lift
+FROM ({GENRE_TOP_KEYWORDS_WITH_COUNTS_SQL}) t JOIN c USING (word)
+"""
 MOVIE_QUARANTINE_SQL = """
 SELECT movie_id, reason FROM (
   SELECT movie_id, CASE

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keelson.operators import graph as g
-from keelson.sources.edges import parse_edge_lines
+from keelson.sources.edges import parse_edge_lines, read_edge_list
 
 EDGE_FILE = ["# Directed graph", "#from to", "1 2", "3 2", "10 2", "1 2", "", "2 2", "2 007 extra", "  #12 34", "\t5\t6 \r"]
 
@@ -159,3 +159,21 @@ def test_pagerank_with_a_hot_source(spark):
     got = {r.node: r.rank for r in g.pagerank(edges_df(spark, pairs)).collect()}
     for v in want:
         assert got[v] == pytest.approx(want[v], rel=1e-6)
+
+
+def test_in_neighbor_pages_of_text_files(spark, tmp_path):
+    lines = [f"{i * 7 % 50} hub" for i in range(60)] + ["5 hub"] * 25 + ["# note", "", "1 2 weight", "hub hub"]
+    for i in range(2):
+        (tmp_path / f"part{i}.txt").write_text("\n".join(lines[i::2]) + "\n")
+    pages = g.in_neighbor_pages(read_edge_list(spark, str(tmp_path)), page_size=10).orderBy("node", "page").collect()
+    hub = [r for r in pages if r.node == "hub"]
+    assert [r.page for r in hub] == list(range(1, 10)) and [len(r.sources) for r in hub] == [10] * 8 + [6]
+    assert [s for r in hub for s in r.sources] == sorted([str(i * 7 % 50) for i in range(60)] + ["5"] * 25 + ["hub"])
+    assert [tuple(r) for r in pages if r.node != "hub"] == [("2", 1, ["1"])]
+
+
+def test_unsettled_pagerank_fails_and_leaves_no_table(spark):
+    before = spark.catalog.listTables()
+    with pytest.raises(RuntimeError, match="still change"):
+        g.pagerank(edges_df(spark, [("a", "b"), ("b", "a"), ("c", "a"), ("a", "d"), ("d", "c")]), max_iterations=2)
+    assert spark.catalog.listTables() == before

@@ -11,6 +11,7 @@ CASES = [
     (keywords.movie_top_keywords, keywords.MOVIE_TOP_KEYWORDS_SQL),
     (keywords.genre_keyword_counts, keywords.GENRE_KEYWORD_COUNTS_SQL),
     (keywords.genre_top_keywords_with_counts, keywords.GENRE_TOP_KEYWORDS_WITH_COUNTS_SQL),
+    (keywords.genre_keyword_lift, keywords.GENRE_KEYWORD_LIFT_SQL),
     (keywords.keyword_genre_spread, keywords.KEYWORD_GENRE_SPREAD_SQL),
     (keywords.genre_movie_counts, keywords.GENRE_MOVIE_COUNTS_SQL),
     (keywords.explode_genres, keywords.EXPLODE_GENRES_SQL),
