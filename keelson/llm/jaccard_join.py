@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.components import components
@@ -169,19 +169,25 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     links = links_among(tried, "links")
     joined = components(links)
 
-    # Then compare what is still in different components. What two sets share before a shingle lies in both
-    # prefixes, so a shingle before it that no other prefix has is shared by neither: "most" is what the set can
-    # still share with a set that has this shingle.
-    before = F.row_number().over(Window.partitionBy("class").orderBy("at")) - 1
-    placed = shared.withColumn("rest", set_size("note") - F.col("at") - 1).withColumn("most", F.col("rest") + 1 + before)
-    placed = placed.join(joined.withColumnRenamed("node", "class"), "class", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "class"))
-    meeting = placed.select("token", "component").distinct()
-    meeting = meeting.join(meeting.select("token", F.col("component").alias("other_component")), "token").where("component < other_component")
-    ends = placed.select("token", F.col("component").alias("other_component"), F.col("class").alias("other"), F.col("note").alias("other_note"), F.col("most").alias("other_most"), F.col("rest").alias("other_rest"))
-    pairs = meeting.join(placed, ["token", "component"]).join(ends, ["token", "other_component"])
-    pairs = pairs.where(F.least("most", "other_most") * (100 + percent) >= (set_size("note") + set_size("other_note")) * percent)
-    left = similar_enough(pairs.select("class", "note", "other", "other_note", F.least("rest", "other_rest").alias("rest")), percent).join(tried, ["class", "other"], "left_anti")
+    # Then compare what is still in different components. Two similar sets share nothing before their first
+    # common shingle, so it lies early enough in both for the rest to make them similar: "reach" is percent times
+    # the size of the largest set that can first meet this one here. Pairs come from such shingles alone.
+    placed = shared.withColumn("size", set_size("note")).withColumn("rest", F.col("size") - F.col("at") - 1)
+    placed = placed.withColumn("reach", (F.col("rest") + 1) * (100 + percent) - F.col("size") * percent)
+    placed = placed.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    first_meet = (F.col("reach") >= F.col("other_size") * percent) & (F.col("other_reach") >= F.col("size") * percent)
+
+    def others(df: DataFrame) -> DataFrame:
+        return df.select("token", *[F.col(c).alias(f"other_{c}") for c in df.columns if c != "token"])
+
+    meeting = placed.groupBy("token", "component").agg(F.max("reach").alias("reach"), F.min("size").alias("size"))
+    meeting = meeting.join(others(meeting), "token").where((F.col("component") < F.col("other_component")) & first_meet)
+    meeting = meeting.select("token", "component", "other_component")
+    pairs = meeting.join(placed, ["token", "component"]).join(others(placed), ["token", "other_component"]).where(first_meet)
+    pairs = _settled(pairs.select("class", "other_class").distinct(), folder, "pairs")
+    both = pairs.join(placed, "class").join(others(placed), ["other_class", "token"])
+    both = both.select("class", "note", F.col("other_class").alias("other"), "other_note", F.least("rest", "other_rest").alias("rest"))
+    left = similar_enough(both, percent).join(tried, ["class", "other"], "left_anti")
     more = links_among(_settled(left, folder, "left"), "more")
     if not more.isEmpty():
         joined = components(links.union(more))
