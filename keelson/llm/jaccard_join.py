@@ -185,9 +185,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     meeting = meeting.select("token", "component", "other_component")
     pairs = meeting.join(placed, ["token", "component"]).join(others(placed), ["token", "other_component"]).where(first_meet)
     pairs = _settled(pairs.select("class", "other_class").distinct(), folder, "pairs")
-    both = pairs.join(placed, "class").join(others(placed), ["other_class", "token"])
-    both = both.select("class", "note", F.col("other_class").alias("other"), "other_note", F.least("rest", "other_rest").alias("rest"))
-    left = similar_enough(both, percent).join(tried, ["class", "other"], "left_anti")
+    left = share_enough(pairs.withColumnRenamed("other_class", "other"), shared, percent).join(tried, ["class", "other"], "left_anti")
     more = links_among(_settled(left, folder, "left"), "more")
     if not more.isEmpty():
         joined = components(links.union(more))
@@ -238,6 +236,27 @@ def similar_enough(shared: DataFrame, percent: int) -> DataFrame:
     return counted.where((F.col("count") >= F.col("needed")) & (F.col("count") * (100 + percent) + F.col("spare") >= 0)).select("class", "other")
 
 
+def share_enough(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Those of the given pairs that share enough prefix shingles, by the rule of ``similar_enough``.
+
+    Each class brings its prefix as one array, no longer than its text, so a pair stays one row. Every pair must
+    share a prefix shingle.
+    """
+    first = F.sort_array(F.collect_list(F.struct("at", "token")))
+    prefixes = shared.groupBy("class").agg(F.first("note").alias("note"), first.alias("first"))
+    prefixes = prefixes.select("class", "note", F.col("first.token").alias("tokens"), F.col("first.at").alias("places"))
+    ends = prefixes.select(*[F.col(c).alias(o) for c, o in zip(prefixes.columns, ["other", "other_note", "other_tokens", "other_places"], strict=True)])
+    both = pairs.join(prefixes, "class").join(ends, "other").withColumn("common", F.array_intersect("tokens", "other_tokens"))
+    last = F.element_at("common", -1)
+    size, other_size = set_size("note"), set_size("other_note")
+    rest = size - F.element_at("places", F.array_position("tokens", last).cast("int")) - 1
+    other_rest = other_size - F.element_at("other_places", F.array_position("other_tokens", last).cast("int")) - 1
+    most = F.size("common") + F.least(rest, other_rest)
+    needed = F.least(F.col("note").bitwiseAND(15), F.col("other_note").bitwiseAND(15))
+    enough = (F.size("common") >= needed) & (most * (100 + percent) >= (size + other_size) * percent)
+    return both.where(enough).select(F.least("class", "other").alias("class"), F.greatest("class", "other").alias("other"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links among the pairs of classes, by the exact similarity of their whole sets."""
 
