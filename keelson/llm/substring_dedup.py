@@ -3,7 +3,9 @@
 1. Seeds: of every eight neighbouring runs of eight words, the one with the smallest hash is a seed, so any
    fifteen equal words hold one.
 2. Matches: each seed of a document is matched with its first occurrence in the corpus (smallest id), so a
-   passage shared by thousands of documents gives thousands of matches and not all their pairs.
+   passage shared by thousands of documents gives thousands of matches and not all their pairs. Parts of a
+   passage may first occur in different documents, so pairs of seeds that stand half a passage and nearly a
+   whole one apart are matched with their own first occurrences too.
 3. Chains: the matches of two documents are chained where they follow each other in both, less a cost for
    the words skipped. A Fenwick tree over the positions finds the best predecessor of each match.
 4. Alignment: chains are extended and aligned word by word; long and similar enough ones are passages.
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.words import shingle_hashes, slices, word_hashes
+from keelson.llm.words import mix, shingle_hashes, slices, word_hashes
 from keelson.session import run_dir
 
 SEED_WORDS = 8
@@ -45,6 +47,15 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return runs[at], text[at], at - bounds[text[at]]
 
 
+def seed_pairs(found: np.ndarray, at: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each seed of a text with the last one that ends within ``span`` words: a hash of both and their distance,
+    and the places of both. Pairs less than half as far apart are left out."""
+    last = np.searchsorted(at, at + span - SEED_WORDS, "right") - 1
+    far = np.flatnonzero(at[last] - at >= span // 2)
+    last = last[far]
+    return mix(mix(found[far] + np.uint64(span)) + found[last] + (at[last] - at[far]).astype(np.uint64)), at[far], at[last]
+
+
 def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     """Chains of matches (x in one text, y in the other), best first, each match in one chain at most."""
     order = np.lexsort((y, x))
@@ -144,8 +155,30 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, i
     every = settled(texts.mapInArrow(find_seeds, f"seed bigint, id {kind}, at int"), "seeds")
     repeated = every.groupBy("seed").agg(F.count(F.lit(1)).alias("count")).where("count > 1").select("seed")
     shared = settled(every.join(repeated, "seed", "left_semi"), "shared")
-    firsts = shared.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id <> last")
-    matches = shared.join(firsts, "seed").where("id <> first.id").select("id", F.col("first.id").alias("first_id"), "at", F.col("first.at").alias("first_at"))
+
+    def find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The longer pairs lie within any min_words equal words, wherever these begin between two seeds.
+        spans = (min_words // 2, min_words - 2 * (WINDOW - 1))
+        for batch in slices(batches, 200):
+            parts = []
+            for i, row in enumerate(batch.column(1)):
+                at, found = (row.values.field(k).to_numpy() for k in (0, 1))
+                parts += [(*seed_pairs(found.view(np.uint64), at.astype(np.int64), span), i) for span in spans]
+            keys, at, to = (np.concatenate([p[k] for p in parts]) for k in range(3))
+            text = np.repeat([p[3] for p in parts], [len(p[0]) for p in parts])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(at, pa.int32()), pa.array(to, pa.int32())], ["seed", "id", "at", "to"])
+
+    # One document's seeds at most in each list.
+    listed = shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "seed"))).alias("seeds"))
+    paired = settled(listed.mapInArrow(find_pairs, f"seed bigint, id {kind}, at int, to int"), "seed_pairs")
+
+    def matched_with_first(df: DataFrame, *places: str) -> DataFrame:
+        firsts = df.groupBy("seed").agg(F.min(F.struct("id", *places)).alias("first"), F.max("id").alias("last")).where("first.id <> last")
+        both = df.join(firsts, "seed").where("id <> first.id")
+        ends = F.explode(F.array(*[F.struct(F.col(p).alias("at"), F.col(f"first.{p}").alias("first_at")) for p in places]))
+        return both.select("id", F.col("first.id").alias("first_id"), ends.alias("m")).select("id", "first_id", "m.*")
+
+    matches = matched_with_first(shared, "at").union(matched_with_first(paired, "at", "to"))
 
     @F.arrow_udf("array<struct<x:array<int>,y:array<int>>>")
     def chained(matched: pa.Array) -> pa.Array:

@@ -235,3 +235,16 @@ def test_repeated_passages(spark):
     assert (found[1].start, found[1].words, found[1].first_start, found[1].identity) == (7, 60, 100, 1.0)
     assert (found[2].start, found[2].words) == (0, 59) and 0.9 < found[2].identity < 1
     assert substring_dedup.repeated_passages(table.limit(0)).collect() == []
+
+
+def test_passages_whose_parts_stand_in_earlier_documents(spark):
+    # Invented words; the first documents hold parts of the passage that the last two share.
+    rng = random.Random(3)
+    fresh = lambda n: [f"{rng.getrandbits(40):x}" for _ in range(n)]
+    rows = []
+    for size, length, step in [(40, 80, 40), (49, 98, 49), (30, 60, 30)]:
+        passage = fresh(length)
+        rows += [fresh(20) + passage[i : i + size] + fresh(20) for i in (0, step)] + [fresh(20) + passage + fresh(20), fresh(9) + passage + fresh(20)]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id bigint, text string")
+    found = {(r.doc_id, r.first_id, r.start, r.words) for r in substring_dedup.repeated_passages(table).collect()}
+    assert found == {(3, 2, 9, 80), (7, 6, 9, 98), (11, 10, 9, 60)}
