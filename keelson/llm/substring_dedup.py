@@ -1,11 +1,11 @@
 """Find passages that repeat across documents, also where a few words were changed.
 
-1. Seeds: of every eight neighbouring runs of eight words, the one with the smallest hash is a seed, so any
-   fifteen equal words hold one.
+1. Seeds: of every three neighbouring runs of four words, the one with the smallest hash is a seed, so any
+   six equal words hold one.
 2. Matches: each seed of a document is matched with its first occurrence in the corpus (smallest id), so a
    passage shared by thousands of documents gives thousands of matches and not all their pairs. Parts of a
    passage may first occur in different documents, so pairs of seeds that stand half a passage and nearly a
-   whole one apart are matched with their own first occurrences too.
+   whole one apart are matched with their own first occurrences too, unless both seeds lead to the same place.
 3. Chains: the matches of two documents are chained where they follow each other in both, less a cost for
    the words skipped. A Fenwick tree over the positions finds the best predecessor of each match.
 4. Alignment: chains are extended and aligned word by word; long and similar enough ones are passages.
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from keelson.llm.words import mix, shingle_hashes, slices, word_hashes
 from keelson.session import run_dir
 
-SEED_WORDS = 8
-WINDOW = 8
+SEED_WORDS = 4
+WINDOW = 3
 SKIP_COST = 0.1  # per word skipped on either side, in words matched
 MARGIN = 64  # words read beyond a chain's ends
 MISMATCH = -3  # against 1 for an equal word, where a chain is extended
@@ -47,11 +47,12 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return runs[at], text[at], at - bounds[text[at]]
 
 
-def seed_pairs(found: np.ndarray, at: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def seed_pairs(found: np.ndarray, at: np.ndarray, line: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each seed of a text with the last one that ends within ``span`` words: a hash of both and their distance,
-    and the places of both. Pairs less than half as far apart are left out."""
+    and the places of both. Left out are pairs less than half as far apart, and those of one ``line``: their first
+    occurrences stand in one document, equally far apart."""
     last = np.searchsorted(at, at + span - SEED_WORDS, "right") - 1
-    far = np.flatnonzero(at[last] - at >= span // 2)
+    far = np.flatnonzero((at[last] - at >= span // 2) & (line[last] != line))
     last = last[far]
     return mix(mix(found[far] + np.uint64(span)) + found[last] + (at[last] - at[far]).astype(np.uint64)), at[far], at[last]
 
@@ -96,22 +97,31 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def extension(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two texts go on alike from their beginnings, and how many of those words are equal."""
-    n = min(len(a), len(b))
-    if not n:
-        return 0, 0
-    equal = a[:n] == b[:n]
+def extension(equal: np.ndarray) -> int:
+    """How far two texts go on alike, from which of their next words are equal."""
     gains = np.cumsum(np.where(equal, 1, MISMATCH))
-    best = int(np.argmax(gains))
-    return (best + 1, int(equal[: best + 1].sum())) if gains[best] > 0 else (0, 0)
+    return int(np.argmax(gains)) + 1 if len(gains) and gains.max() > 0 else 0
 
 
-def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[int, int, int, int, int]:
+def widened(before: np.ndarray, after: np.ndarray, length: int, equal: int, min_words: int, percent: int) -> tuple[int, int] | None:
+    """The least extension to both sides, each up to an equal word, that makes a passage of ``length`` words,
+    ``equal`` of them equal, long enough and keeps it similar enough."""
+    left, right = (np.concatenate([[0], np.cumsum(side)]) for side in (before, after))
+    words = length + np.arange(len(left))[:, None] + np.arange(len(right))
+    ends = np.concatenate([[True], before])[:, None] & np.concatenate([[True], after])
+    fits = ends & (words >= min_words) & ((equal + left[:, None] + right) * 100 >= percent * words)
+    if not fits.any():
+        return None
+    i, j = np.unravel_index(np.argmin(np.where(fits, words, words.max() + 1)), words.shape)
+    return int(i), int(j)
+
+
+def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, min_words: int, percent: int) -> tuple[int, int, int, int, int]:
     """Begin and end of a passage in both texts, and its equal words; x and y are a chain's places in them."""
-    before, same = extension(a[: x[0]][::-1], b[: y[0]][::-1])
-    after, more = extension(a[x[-1] :], b[y[-1] :])
-    equal = same + more
+    n, m = min(x[0], y[0]), min(len(a) - x[-1], len(b) - y[-1])
+    left = a[x[0] - n : x[0]][::-1] == b[y[0] - n : y[0]][::-1]
+    right = a[x[-1] : x[-1] + m] == b[y[-1] : y[-1] + m]
+    equal = 0
     turns = np.flatnonzero(np.diff(x - y))
     for first, last in zip([0, *(turns + 1)], [*turns, len(x) - 1], strict=True):
         # Along one diagonal words are compared one to one; where it changes, words were put in or left out.
@@ -119,6 +129,13 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[i
         if last < len(x) - 1:
             gap = SequenceMatcher(None, a[x[last] : x[last + 1]].tolist(), b[y[last] : y[last + 1]].tolist(), False)
             equal += sum(m.size for m in gap.get_matching_blocks())
+    before, after = extension(left), extension(right)
+    inner = min(x[-1] - x[0], y[-1] - y[0])
+    if inner + before + after < min_words:
+        # The best part of a passage with many edits can be too short where the whole is not.
+        longest = max(x[-1] - x[0], y[-1] - y[0])
+        before, after = widened(left[:min_words], right[:min_words], longest, equal, min_words + longest - inner, percent) or (before, after)
+    equal += int(left[:before].sum() + right[:after].sum())
     return int(x[0]) - before, int(x[-1]) + after, int(y[0]) - before, int(y[-1]) + after, equal
 
 
@@ -147,14 +164,37 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, i
         df.write.parquet(f"{folder}/{name}")
         return df.sparkSession.read.parquet(f"{folder}/{name}")
 
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = ["bucket", "seeds", "ids", "places"]
+
     def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 500):
             found, text, at = seeds(*word_hashes(batch.column(1), lower=True))
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(at, pa.int32())], ["seed", "id", "at"])
-
-    every = settled(texts.mapInArrow(find_seeds, f"seed bigint, id {kind}, at int"), "seeds")
-    repeated = every.groupBy("seed").agg(F.count(F.lit(1)).alias("count")).where("count > 1").select("seed")
-    shared = settled(every.join(repeated, "seed", "left_semi"), "shared")
+            order = np.argsort(found, kind="stable")
+            found, text, at = found[order], text[order], at[order]
+            # Two occurrences show that a seed is repeated. Further ones go to a bucket of the batch's own, so
+            # that a very common seed doesn't fill one bucket.
+            bucket = (found % np.uint64(buckets)).astype(np.int64)
+            bucket[2:][found[2:] == found[:-2]] = buckets + int(found.sum() % np.uint64(buckets))
+            order = np.argsort(bucket, kind="stable")
+            names, starts = np.unique(bucket[order], return_index=True)
+            ends = pa.array([*starts, len(order)], pa.int32())
+            values = pa.array(found[order].view(np.int64)), batch.column(0).take(pa.array(text[order])), pa.array(at[order], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), *[pa.ListArray.from_arrays(ends, v) for v in values]], lists)
+
+    def repeated_seeds(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).select(lists[1:])
+        columns = [pa.concat_arrays([part.flatten() for part in column.chunks]) for column in table.columns]
+        if key[0].as_py() < buckets:
+            found = columns[0].to_numpy()
+            order = np.argsort(found)
+            same = found[order][1:] == found[order][:-1]
+            kept = np.sort(order[np.append(same, False) | np.insert(same, 0, False)])
+            columns = [column.take(pa.array(kept)) for column in columns]
+        yield pa.RecordBatch.from_arrays(columns, ["seed", "id", "at"])
+
+    every = texts.mapInArrow(find_seeds, f"bucket int, seeds array<bigint>, ids array<{kind}>, places array<int>")
+    shared = settled(every.groupBy("bucket").applyInArrow(repeated_seeds, f"seed bigint, id {kind}, at int"), "shared")
 
     def find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The longer pairs lie within any min_words equal words, wherever these begin between two seeds.
@@ -162,23 +202,24 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, i
         for batch in slices(batches, 200):
             parts = []
             for i, row in enumerate(batch.column(1)):
-                at, found = (row.values.field(k).to_numpy() for k in (0, 1))
-                parts += [(*seed_pairs(found.view(np.uint64), at.astype(np.int64), span), i) for span in spans]
+                at, found, line = (row.values.field(k).to_numpy() for k in range(3))
+                parts += [(*seed_pairs(found.view(np.uint64), at.astype(np.int64), line, span), i) for span in spans]
             keys, at, to = (np.concatenate([p[k] for p in parts]) for k in range(3))
             text = np.repeat([p[3] for p in parts], [len(p[0]) for p in parts])
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(at, pa.int32()), pa.array(to, pa.int32())], ["seed", "id", "at", "to"])
 
-    # One document's seeds at most in each list.
-    listed = shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "seed"))).alias("seeds"))
-    paired = settled(listed.mapInArrow(find_pairs, f"seed bigint, id {kind}, at int, to int"), "seed_pairs")
-
-    def matched_with_first(df: DataFrame, *places: str) -> DataFrame:
+    def with_first(df: DataFrame, *places: str) -> DataFrame:
         firsts = df.groupBy("seed").agg(F.min(F.struct("id", *places)).alias("first"), F.max("id").alias("last")).where("first.id <> last")
-        both = df.join(firsts, "seed").where("id <> first.id")
-        ends = F.explode(F.array(*[F.struct(F.col(p).alias("at"), F.col(f"first.{p}").alias("first_at")) for p in places]))
-        return both.select("id", F.col("first.id").alias("first_id"), ends.alias("m")).select("id", "first_id", "m.*")
+        return df.join(firsts.select("seed", "first"), "seed")
 
-    matches = matched_with_first(shared, "at").union(matched_with_first(paired, "at", "to"))
+    placed = settled(with_first(shared, "at").select("seed", "id", "at", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at")), "placed")
+    line = F.xxhash64("first_id", F.col("at") - F.col("first_at")).alias("line")
+    # One document's seeds at most in each list.
+    listed = placed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "seed", line))).alias("seeds"))
+    paired = with_first(settled(listed.mapInArrow(find_pairs, f"seed bigint, id {kind}, at int, to int"), "seed_pairs"), "at", "to")
+    ends = F.explode(F.array(*[F.struct(F.col(p).alias("at"), F.col(f"first.{p}").alias("first_at")) for p in ("at", "to")]))
+    matches = paired.select("id", F.col("first.id").alias("first_id"), ends.alias("m")).select("id", "first_id", "m.*")
+    matches = matches.union(placed.select("id", "first_id", "at", "first_at")).where("id <> first_id")
 
     @F.arrow_udf("array<struct<x:array<int>,y:array<int>>>")
     def chained(matched: pa.Array) -> pa.Array:
@@ -214,7 +255,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, i
     def aligned(a: pa.Array, b: pa.Array, x: pa.Array, y: pa.Array, a_from: pa.Array, b_from: pa.Array) -> pa.Array:
         out = []
         for left, right, i, j, p, q in zip(a, b, x, y, a_from.to_pylist(), b_from.to_pylist(), strict=True):
-            start, end, first, last, equal = align(left.values.to_numpy(), right.values.to_numpy(), i.values.to_numpy() - p, j.values.to_numpy() - q)
+            start, end, first, last, equal = align(left.values.to_numpy(), right.values.to_numpy(), i.values.to_numpy() - p, j.values.to_numpy() - q, min_words, percent)
             out.append((start + p, end - start, first + q, last - first, equal / max(1, end - start, last - first)))
         names = [("start", pa.int32()), ("words", pa.int32()), ("first_start", pa.int32()), ("first_words", pa.int32()), ("identity", pa.float64())]
         return pa.StructArray.from_arrays([pa.array([o[k] for o in out], t) for k, (_, t) in enumerate(names)], [n for n, _ in names])

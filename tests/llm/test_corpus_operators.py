@@ -242,9 +242,26 @@ def test_passages_whose_parts_stand_in_earlier_documents(spark):
     rng = random.Random(3)
     fresh = lambda n: [f"{rng.getrandbits(40):x}" for _ in range(n)]
     rows = []
-    for size, length, step in [(40, 80, 40), (49, 98, 49), (30, 60, 30)]:
+    for size, length, step in [(40, 80, 40), (49, 98, 49), (30, 60, 30), (43, 50, 7)]:
         passage = fresh(length)
         rows += [fresh(20) + passage[i : i + size] + fresh(20) for i in (0, step)] + [fresh(20) + passage + fresh(20), fresh(9) + passage + fresh(20)]
     table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id bigint, text string")
     found = {(r.doc_id, r.first_id, r.start, r.words) for r in substring_dedup.repeated_passages(table).collect()}
-    assert found == {(3, 2, 9, 80), (7, 6, 9, 98), (11, 10, 9, 60)}
+    assert found == {(3, 2, 9, 80), (7, 6, 9, 98), (11, 10, 9, 60), (15, 14, 9, 50)}
+
+
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_passages_with_many_edits(spark, percent):
+    # Invented words; every passage is copied once with words changed at random places.
+    rng = random.Random(percent)
+    fresh = lambda n: [f"{rng.getrandbits(40):x}" for _ in range(n)]
+    rows = []
+    for i in range(400):
+        passage = fresh(60 if i % 2 else 100)
+        edited = list(passage)
+        for k in rng.sample(range(len(passage)), len(passage) * (100 - percent) // 100):
+            edited[k] = fresh(1)[0]
+        rows += [(i, " ".join(fresh(30) + passage + fresh(30))), (1000 + i, " ".join(fresh(50) + edited + fresh(10)))]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert all(r.doc_id == r.first_id + 1000 and r.words >= 50 and r.identity >= 0.8 for r in found)
+    assert len({r.doc_id for r in found}) >= 0.98 * 400
