@@ -43,7 +43,7 @@ def _settled(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def read_sets(texts: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """One pass over ``(id, text)``: the class and set size of every text, and how many texts have a
+    """One pass over ``(id, text, digest)``: the class and set size of every text, and how many texts have a
     shingle in each cell of the frequency table."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +52,7 @@ def read_sets(texts: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
             sets = list(shingle_sets(batch.column(1)))
             cells += np.bincount((np.concatenate(sets) & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(class_keys(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
+                [batch.column(0), batch.column(2), pa.array(class_keys(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
                 names,
             )
             ids = batch.column(0).type
@@ -60,7 +60,7 @@ def read_sets(texts: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
             blocks = [cells[i : i + BLOCK].astype(np.int32).tobytes() for i in range(0, CELLS, BLOCK)]
             count = len(blocks)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(count, ids), pa.nulls(count, pa.int64()), pa.nulls(count, pa.int64()), pa.array(range(count), pa.int32()), pa.array(blocks, pa.binary())], names
+                [pa.nulls(count, ids), *[pa.nulls(count, pa.int64()) for _ in range(3)], pa.array(range(count), pa.int32()), pa.array(blocks, pa.binary())], names
             )
 
     def total(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,13 +71,13 @@ def read_sets(texts: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
         cells = np.minimum(cells, 2**31 - 1).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([cells.tobytes()], pa.binary())], ["block", "counts"])
 
-    names = ["id", "class", "n", "block", "counts"]
-    found = _settled(texts.mapInArrow(read, f"id {texts.schema['id'].dataType.simpleString()}, class bigint, n bigint, block int, counts binary"), folder, "members")
+    names = ["id", "digest", "class", "n", "block", "counts"]
+    found = _settled(texts.mapInArrow(read, f"id {texts.schema['id'].dataType.simpleString()}, digest bigint, class bigint, n bigint, block int, counts binary"), folder, "members")
     cells = np.zeros(CELLS, np.int32)
     # A fixed number of blocks of a fixed size.
     for block, counts in found.where("block is not null").select("block", "counts").groupBy("block").applyInArrow(total, "block int, counts binary").collect():
         cells[block * BLOCK : (block + 1) * BLOCK] = np.frombuffer(counts, np.int32)
-    return found.where("block is null").select("id", "class", "n"), cells
+    return found.where("block is null").select("id", "digest", "class", "n"), cells
 
 
 class Frequencies:
@@ -125,7 +125,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "jaccard")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
     members, cells = read_sets(texts, folder)
     table = spark.sparkContext.broadcast(Frequencies(cells))
 
@@ -157,8 +157,10 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     def links_among(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose whole sets are similar; only the texts of these classes are read again."""
         classes = pairs.select("class").union(pairs.select("other")).distinct()
-        ids = members.join(classes, "class", "left_semi").groupBy("class").agg(F.min("id").alias("id")).select("id")
-        chosen = texts.join(broadcast_if_small(ids, BROADCAST_IDS), "id", "left_semi")
+        ids = members.join(classes, "class", "left_semi").groupBy("class").agg(F.min(F.struct("id", "digest")).alias("row"))
+        rows = broadcast_if_small(ids.select(F.col("row.id").alias("row_id"), F.col("row.digest").alias("row_digest")), BROADCAST_IDS)
+        # An id can be null or stand for several texts.
+        chosen = texts.join(rows, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("digest") == F.col("row_digest")), "left_semi")
         sets = _settled(chosen.select("text").mapInArrow(sets_of, "class bigint, shingles array<bigint>"), folder, f"{name}_sets")
         return _settled(verified(pairs, sets, percent), folder, name)
 

@@ -97,6 +97,13 @@ def test_jaccard_components(spark, docs, texts):
     assert jaccard_join.jaccard_components(empty(spark)).collect() == []
 
 
+def test_jaccard_components_of_null_ids(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (7, " ".join([*words[:99], "other"])), (None, "a text of its own words")]
+    found = jaccard_join.jaccard_components(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(r) for r in found} == {(None, 96, 7), (7, 96, 7), (None, 2, None)}
+
+
 def test_source_mix(spark, docs, texts):
     mix = source_mix.mix_sources(docs)
     rows = {r.doc_id: r for r in mix.collect()}
