@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import keep_ids
+from keelson.llm.tables import keep_rows
 from keelson.session import work_dir
 
 WHITE_SPACE = " \n\t\r\x0b\x0c"
@@ -58,16 +58,23 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text without white space. Null texts count as empty, and empty texts are one group. Of rows repeated
     with the same id and text one is kept. Null ids come before others. Other columns are ignored.
     """
+    return _grouped(docs, id_col, text_col).drop("_digest")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The result of ``exact_duplicates`` with a digest of each original text."""
     work_dir(docs.sparkSession)
     squeezed = docs.select(
         F.col(id_col).alias("_id"),
         F.coalesce(F.length(text_col), F.lit(0)).alias("_length"),
         without_white_space(F.col(text_col)).alias("_text"),
+        F.xxhash64(text_col).alias("_digest"),
     )
     salt = verified_salt(squeezed, "_text")
     recipes = squeezed.select(
         "_id",
         "_length",
+        "_digest",
         F.sha2("_text", 256).alias("text_sha256"),
         F.transform(chunks_of(F.col("_text")), lambda c: chunk_id(c, salt)).alias("_recipe"),
         F.monotonically_increasing_id().alias("_row"),
@@ -81,10 +88,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "group_size",
         (F.col("_row") == F.col("_best._row")).alias("kept"),
         "text_sha256",
+        "_digest",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id"))
-    return keep_ids(docs, kept, id_col)
+    kept = _grouped(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("id"), F.col("_digest").alias("digest"))
+    return keep_rows(docs, kept, id_col, text_col)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.components import components
-from keelson.llm.tables import keep_ids
+from keelson.llm.tables import keep_rows
 from keelson.llm.words import mix, shingle_sets, slices
 from keelson.session import broadcast_if_small, run_dir
 
@@ -123,6 +123,14 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     nothing. Repeated rows each give a row; a null id never names a component that has another id. Other
     columns are ignored. Shingles and sets are compared by 64-bit hashes.
     """
+    named = _grouped(docs, percent, id_col, text_col)
+    names = named.where("n > 0").groupBy("component").agg(F.min("id").alias("name"))
+    full = named.where("n > 0").join(names, "component").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("name").alias("component_id"))
+    return full.union(named.where("n = 0").select("id", "n", "id"))
+
+
+def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``id, digest, n, component`` of every row: a digest of its text, the size of its set and a number for its group."""
     spark = docs.sparkSession
     folder = run_dir(spark, "jaccard")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
@@ -192,10 +200,8 @@ def jaccard_components(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     if not more.isEmpty():
         joined = components(links.union(more))
 
-    named = members.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    names = named.where("n > 0").groupBy("component").agg(F.min("id").alias("name"))
-    full = named.where("n > 0").join(names, "component").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("name").alias("component_id"))
-    return full.union(members.where("n = 0").select("id", "n", "id"))
+    named = members.join(joined.withColumnRenamed("node", "class"), "class", "left")
+    return named.select("id", "digest", "n", F.coalesce("component", "class").alias("component"))
 
 
 def class_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -277,6 +283,8 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that name their component, with all their columns: one document of each group stays."""
-    found = jaccard_components(docs, percent, id_col, text_col)
-    return keep_ids(docs, found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept_id")), id_col)
+    """One row of ``docs`` for each component, the one that names it, and all without words, with all their columns."""
+    found = _grouped(docs, percent, id_col, text_col)
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")).alias("first")
+    kept = found.where("n > 0").groupBy("component").agg(first).select("first.id", "first.digest")
+    return keep_rows(docs, kept.union(found.where("n = 0").select("id", "digest")), id_col, text_col)

@@ -104,6 +104,14 @@ def test_jaccard_components_of_null_ids(spark):
     assert {tuple(r) for r in found} == {(None, 96, 7), (7, 96, 7), (None, 2, None)}
 
 
+def test_dropping_copies_keeps_different_texts_of_one_id(spark):
+    rows = [(None, "a b"), (None, "c d"), (None, "c  d"), (1, "e f"), (1, "g h"), (2, "g h")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {tuple(r) for r in exact_dedup.drop_exact_duplicates(table).collect()} == {(None, "a b"), (None, "c  d"), (1, "e f"), (1, "g h")}
+    near = jaccard_join.drop_near_duplicates(table).collect()
+    assert len(near) == 4 and {(r.doc_id, r.text.replace("  ", " ")) for r in near} == {(None, "a b"), (None, "c d"), (1, "e f"), (1, "g h")}
+
+
 def test_source_mix(spark, docs, texts):
     mix = source_mix.mix_sources(docs)
     rows = {r.doc_id: r for r in mix.collect()}
