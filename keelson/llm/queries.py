@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelson.llm import byte_bpe, exact_dedup, jaccard_join, licenses, source_mix, substring_dedup, token_counts, toxicity, url_filters
+from keelson.llm import byte_bpe, exact_dedup, html_text, jaccard_join, licenses, source_mix, substring_dedup, token_counts, toxicity, url_filters
 from keelson.session import read_table
 
 
@@ -71,3 +72,9 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one."""
     return substring_dedup.repeated_passages(read_table(spark, tables_dir, "documents"), min_words=50, percent=80)
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, with its number of characters."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_pages(pages).withColumn("n_chars", F.length("text").cast("bigint"))
