@@ -253,37 +253,3 @@ def nodes_reaching(edges: DataFrame, target: str, src: str = "src", dst: str = "
     for part in found[1:]:
         result = result.union(part)
     return result
-
-
-def weakly_connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None) -> DataFrame:
-    """Every node with the smallest node id of its weakly connected component (edges read both ways).
-
-    Label propagation: each round, every node takes the smallest label among itself and its
-    neighbors, through one join of the undirected edges with the labels and one aggregate. Only
-    nodes whose label changed send messages in the next round, and labels are checkpointed to the
-    shared folder each round. Returns ``node, component``.
-    """
-    spark = edges.sparkSession
-    work_dir(spark)
-    e = valid_edges(edges, src, dst).where(F.col(src) != F.col(dst)).select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    undirected = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = valid_edges(edges, src, dst).select(F.col(src).alias("node")).union(
-        valid_edges(edges, src, dst).select(F.col(dst).alias("node"))
-    ).distinct().select("node", F.col("node").alias("component")).checkpoint()
-    changed = labels
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        offers = undirected.join(changed.select(F.col("node").alias("a"), F.col("component").alias("offer")), "a").groupBy(
-            F.col("b").alias("node")
-        ).agg(F.min("offer").alias("offer"))
-        updated = labels.join(offers, "node", "left").select(
-            "node",
-            F.when(F.col("offer") < F.col("component"), F.col("offer")).otherwise(F.col("component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_moved"),
-        ).checkpoint()
-        changed = updated.where(F.col("_moved")).select("node", "component").checkpoint()
-        labels = updated.select("node", "component")
-        if changed.isEmpty():
-            break
-    return labels

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import graph as g
+from keelson.operators.components import bow_tie, clustering, weak_components
 from keelson.operators.sketches import approx_distinct_per_group, heavy_hitters
 from keelson.session import read_table, run_dir
 from keelson.sources.edges import parse_edge_lines, read_edge_list
@@ -133,7 +134,18 @@ def sources_reaching_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weakly connected component of every node of the link graph, named by its smallest node id:
     ``node, component``."""
-    return g.weakly_connected_components(links(spark, tables_dir))
+    return weak_components(links(spark, tables_dir))
+
+
+def link_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region of every node of the crawl: the strongly linked core, what leads into it (in), what it leads
+    to (out), and the rest (other): ``node, region``."""
+    return bow_tie(read_table(spark, tables_dir, "links"))
+
+
+def link_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How densely every node's neighbours link among themselves: ``node, neighbors, triangles, clustering``."""
+    return clustering(links(spark, tables_dir))
 
 
 def approx_distinct_in_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,3 +199,15 @@ _EDGE_FIELDS = """
 READ_EDGE_LINES_SQL = f"SELECT line_id, f[1] AS src, f[2] AS dst FROM ({_EDGE_FIELDS})"
 WEB_GRAPH_REVERSE_JOB_SQL = f"SELECT f[2] AS node, list_sort(list(f[1])) AS sources FROM ({_EDGE_FIELDS}) GROUP BY f[2]"
 LINK_DAILY_IN_DEGREE_SQL = "SELECT CAST(fetched_at AS DATE) AS day, dst AS node, count(*) AS links FROM links WHERE dst IS NOT NULL GROUP BY ALL"
+_PAIRS = f"SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM {_LINKS} WHERE src <> dst"
+LINK_CLUSTERING_SQL = f"""
+WITH pairs AS ({_PAIRS}),
+both_ways AS (SELECT a AS node, b AS other FROM pairs UNION ALL SELECT b, a FROM pairs),
+counted AS (SELECT node, count(*) AS neighbors FROM both_ways GROUP BY node HAVING count(*) > 1),
+closed AS (
+  SELECT x.a, x.b, z.b AS c FROM pairs x JOIN pairs y ON x.b = y.a JOIN pairs z ON z.a = x.a AND z.b = y.b),
+credited AS (SELECT unnest([a, b, c]) AS node FROM closed),
+triangles AS (SELECT node, count(*) AS n FROM credited GROUP BY node)
+SELECT node, neighbors, coalesce(n, 0) AS triangles, 2.0::DOUBLE * coalesce(n, 0) / (neighbors * (neighbors - 1)) AS clustering
+FROM counted LEFT JOIN triangles USING (node)
+"""

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keelson.operators import graph as g
+from keelson.operators.components import weak_components
 from keelson.sources.edges import parse_edge_lines, read_edge_list
 
 EDGE_FILE = ["# Directed graph", "#from to", "1 2", "3 2", "10 2", "1 2", "", "2 2", "2 007 extra", "  #12 34", "\t5\t6 \r"]
@@ -131,7 +132,7 @@ def test_connected_components_match_union_find(spark):
     for v in list(parent):
         groups.setdefault(find(v), []).append(v)
     want = {v: min(members) for members in groups.values() for v in members}
-    got = {r.node: r.component for r in g.weakly_connected_components(edges_df(spark, pairs)).collect()}
+    got = {r.node: r.component for r in weak_components(edges_df(spark, pairs)).collect()}
     assert got == want
 
 

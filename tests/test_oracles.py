@@ -38,6 +38,7 @@ CASES = [
     (graph.in_degree_distribution, graph.IN_DEGREE_DISTRIBUTION_SQL),
     (graph.repeated_edges, graph.REPEATED_EDGES_SQL),
     (graph.reciprocal_links, graph.RECIPROCAL_LINKS_SQL),
+    (graph.link_clustering, graph.LINK_CLUSTERING_SQL),
     (graph.write_in_neighbors_key_value, graph.LINK_IN_NEIGHBORS_SQL),
     (graph.supplier_part_in_neighbors, graph.SUPPLIER_PART_IN_NEIGHBORS_SQL),
     (graph.page_link_in_neighbors, graph.PAGE_LINK_IN_NEIGHBORS_SQL),
