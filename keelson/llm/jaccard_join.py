@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.components import components
+from keelson.operators.components import components
 from keelson.llm.tables import keep_rows
 from keelson.llm.words import mix, shingle_sets, slices
 from keelson.session import broadcast_if_small, run_dir

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from keelson.llm import byte_bpe, exact_dedup, fingerprints, jaccard_join, licenses, source_mix, substring_dedup, token_counts, toxicity, url_filters
-from keelson.llm.components import components
+from keelson.operators.components import components
 from keelson.llm.words import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
