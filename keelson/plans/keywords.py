@@ -15,8 +15,9 @@ from keelson.functions.text import DELETED_PATTERN, keyword_tokens, strip_punctu
 from keelson.operators import keywords as kw
 from keelson.operators.quality import split_quarantine
 from keelson.operators.sketches import approx_top_items
+from keelson.operators.suggest import suggest_categories
 from keelson.session import read_table, run_dir
-from keelson.sources.catalog import read_catalog_lines
+from keelson.sources.catalog import read_catalog_lines, read_catalog_text
 from keelson.sources.keyvalue import read_key_value, write_key_value
 
 TOP_K = 10
@@ -174,6 +175,17 @@ def catalog_top_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_key_value(spark, out, "string", "array<string>", "genre", "words")
 
 
+# How catalogs say that a movie has no genre.
+NO_GENRES = "(no genres listed)"
+
+
+def missing_genres_of_files(spark: SparkSession, path: str, stops: DataFrame) -> DataFrame:
+    """A genre for every movie of the catalog text files at ``path`` that lists none, judged by the keywords of its
+    title: ``movie_id, genre``."""
+    suggested = suggest_categories(read_catalog_text(spark, path), "movie_id", "title", "genres", stops, NO_GENRES)
+    return suggested.withColumnRenamed("category", "genre")
+
+
 # Reference SQL (DuckDB) for the keyword counts: the same rules written as one query.
 _WS = r"[\s\x{0B}\x{85}\p{Z}]+"
 # DuckDB lower-cases letter by letter; Unicode's default rules (which Spark follows) also turn a

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from keelson.functions.numeric import round_decimal
 from keelson.operators import knn
+from keelson.operators.label_model import predict_labels, train_label_model
 from keelson.session import read_table, run_dir
 from keelson.sources.keyvalue import read_key_value, write_key_value
-from keelson.sources.samples import SAMPLE_FEATURES
+from keelson.sources.samples import SAMPLE_FEATURES, read_samples_csv
 
 NEIGHBORS = 15
 
@@ -98,11 +99,34 @@ def sample_knn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     otherwise), label every unlabeled sample by its 15 nearest labeled samples, and write the
     predictions as key-value text (JSON id, tab, JSON label). Returns them read back:
     ``sample_id, species``."""
-    samples = knn.require_features(distinct_samples(spark, tables_dir), SAMPLE_FEATURES)
-    predictions = knn.knn_classify(samples, "sample_id", SAMPLE_FEATURES, "species", NEIGHBORS)
-    out = run_dir(spark, "sample_knn")
+    return _classified(distinct_samples(spark, tables_dir), run_dir(spark, "sample_knn"))
+
+
+def _classified(samples: DataFrame, out: str) -> DataFrame:
+    predictions = knn.knn_classify(knn.require_features(samples, SAMPLE_FEATURES), "sample_id", SAMPLE_FEATURES, "species", NEIGHBORS)
     write_key_value(predictions, "sample_id", "species", out)
-    return read_key_value(spark, out, "bigint", "string", "sample_id", "species")
+    return read_key_value(samples.sparkSession, out, "bigint", "string", "sample_id", "species")
+
+
+def classify_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Label the unlabeled samples of the CSV files at ``path`` by their 15 nearest labeled ones, and write the labels
+    as key-value text into the new folder ``out``. Returns them read back: ``sample_id, species``.
+
+    Each file starts with a header. Repeated lines count once. A malformed line and a missing or non-numeric
+    measurement fail the job.
+    """
+    return _classified(read_samples_csv(spark, path).distinct(), out)
+
+
+def sample_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a model on the labeled samples, store it, and label with the stored model the unlabeled samples and
+    those held out to test it, whose id is divisible by 5: ``sample_id, held_out, species``."""
+    samples = distinct_samples(spark, tables_dir)
+    held_out = knn.is_labeled("species") & (F.col("sample_id") % 5 == 0)
+    path = run_dir(spark, "sample_model")
+    train_label_model(samples.where(knn.is_labeled("species") & ~held_out), SAMPLE_FEATURES, "species", path)
+    asked = samples.where(~knn.is_labeled("species") | held_out).withColumn("held_out", held_out)
+    return predict_labels(asked, "species", path).select("sample_id", "held_out", "species")
 
 
 def _leave_one_out(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import matrix as mx
+from keelson.operators.factors import singular_values
 from keelson.session import read_table, run_dir
 from keelson.sources.keyvalue import read_key_value, write_key_value
-from keelson.sources.matrix import parse_matrix_lines
+from keelson.sources.matrix import parse_matrix_lines, read_matrix
 
 SAMPLE_FRACTION = 0.1
+SINGULAR_VALUES = 10
 
 
 def matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +59,12 @@ def matrix_norm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_key_value(spark, out, "double", "string", "norm", "none").select("norm")
 
 
+def singular_values_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ten largest singular values of the matrix text files at ``path``, with the share of the squared norm that
+    each explains: ``rank, singular_value, share``. A token that is no number fails the job."""
+    return singular_values(read_matrix(spark, path), SINGULAR_VALUES)
+
+
 def matrix_column_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Euclidean length of every matrix column over the ragged rows: ``column, norm, rows``."""
     return mx.column_norms(matrix_rows(spark, tables_dir))
