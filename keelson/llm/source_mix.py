@@ -58,8 +58,8 @@ def mix_sources(
     """How often each document goes into the mix.
 
     ``weights`` are given to the sources in turn, or are a table ``(source, weight)`` with positive weights.
-    Returns per row: id, ``size`` in words, ``source_size``, ``target`` (its source's, in words), ``repeats``
-    and ``taken`` = size x repeats. A source needing r repetitions gives each document floor(r) times, and
+    Returns per row: id, ``size`` in words, ``source_size``, ``target`` (its source's, in words), ``repeats``,
+    ``taken`` = size x repeats, and ``row_digest``, which tells rows with one id apart by text and source. A source needing r repetitions gives each document floor(r) times, and
     once more those that come first in a seeded order, up to the document whose middle passes the target;
     so a source misses its target by at most half a document, and runs with one seed agree.
     A null source is a source; documents without words have size 0. The tables over sources have one
@@ -67,7 +67,7 @@ def mix_sources(
     """
     work_dir(docs.sparkSession)
     sized = docs.select(
-        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), word_count(F.col(text_col)).alias("size")
+        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col, source_col).alias("row_digest")
     ).withColumn("_key", F.xxhash64(F.lit(seed), "_id", "size"))
     sized = sized.withColumn("_slice", F.pmod(F.shiftright("_key", 20), F.lit(SLICES))).checkpoint()
     slices = sized.groupBy("_source", "_slice").agg(F.sum("size").alias("_slice_size")).checkpoint()
@@ -96,12 +96,21 @@ def mix_sources(
     cut = placed.where("_cut").withColumn("_more", (middle <= F.col("_extra")).cast("int"))
     repeats = (F.col("_whole") + F.col("_more")).cast("int")
     return rest.unionByName(cut).select(
-        F.col("_id").alias(id_col), "size", "source_size", "target", repeats.alias("repeats"), (F.col("size") * repeats).alias("taken")
+        F.col("_id").alias(id_col), "size", "source_size", "target", repeats.alias("repeats"), (F.col("size") * repeats).alias("taken"), "row_digest"
     )
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as ``mix`` says, with its columns. Ids are unique; null matches null."""
-    times = mix.where("repeats > 0").select(F.col(id_col).alias("_mixed_id"), F.col("repeats").alias("_repeats"))
-    found = docs.join(times, docs[id_col].eqNullSafe(times["_mixed_id"]))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_repeats"))).select(*[found[c] for c in docs.columns])
+def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mixed corpus: each row of ``docs`` as often as ``mix``, made from the same rows, says, with its columns.
+
+    Rows are told apart by id, text and source, so null and repeated ids are no trouble. Rows equal in all three
+    share their repeats as evenly as possible.
+    """
+    times = mix.groupBy(F.col(id_col).alias("_mixed_id"), F.col("row_digest").alias("_digest")).agg(F.sum("repeats").alias("_repeats"), F.count(F.lit(1)).alias("_rows"))
+    same = docs[id_col].eqNullSafe(F.col("_mixed_id")) & (F.xxhash64(docs[text_col], docs[source_col]) == F.col("_digest"))
+    found = docs.join(times.where("_repeats > 0"), same)
+    if not times.where("_rows > 1").isEmpty():
+        plain = [c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+        nth = F.row_number().over(Window.partitionBy("_mixed_id", "_digest").orderBy(F.xxhash64(*plain)))
+        found = found.withColumn("_repeats", F.floor(F.col("_repeats") / F.col("_rows")) + (nth <= F.col("_repeats") % F.col("_rows")).cast("int")).where("_repeats > 0")
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats").cast("int")))).select(*[found[c] for c in docs.columns])

@@ -207,15 +207,59 @@ def test_fingerprints_find_all_neighbours(spark, docs, texts):
     assert {(r.query, r.found): r.distance for r in fingerprints.near_fingerprints(prints, index).collect()} == want
 
 
-def test_licenses_in_long_texts(spark, texts):
-    notices = list(licenses.NOTICES.items())
+# Notices as they are commonly written, and the licence each means.
+WRITTEN = {
+    "This project is licensed under the MIT License - see the LICENSE file.": "MIT",
+    "Released under the MIT license.": "MIT",
+    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "It is distributed under the BSD 3-Clause License.": "BSD-3-Clause",
+    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    "It is released under the GNU General Public License v2.": "GPL-2.0",
+    "licensed under the GNU General Public License by its author": "GPL",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+    "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": "LGPL-2.1",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+    "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": "GPL-2.0",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+    "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "AGPL-3.0",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+    "the above copyright notice and this permission notice appear in all copies.": "ISC",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": "EPL-2.0",
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+}
+
+
+def test_licenses_as_commonly_written(spark, texts):
     long = texts[max(texts) - 2]
-    rows = [(i, f"{long[: 997 * i]}\n{text.upper()} {long[:500]}") for i, (_, text) in enumerate(notices)]
-    rows += [(100, None), (101, ""), (102, long), (103, "Licensed under the"), (104, notices[0][1]), (104, notices[0][1])]
+    rows = [(i, f"{long[: 997 * i]}\n{text.upper()} {long[:500]}") for i, text in enumerate(WRITTEN)]
+    both = " and ".join(WRITTEN)
+    rows += [(100, None), (101, ""), (102, long), (103, "Licensed under the"), (104, both), (104, both)]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    pairs = [(r.doc_id, r.license) for r in found]
-    assert len(pairs) == len(set(pairs)) and {(i, name) for i, (name, _) in enumerate(notices)} <= set(pairs)
-    assert {i for i, _ in pairs} == {*range(len(notices)), 104}
+    want = [*enumerate(WRITTEN.values()), *((104, name) for name in set(WRITTEN.values()))]
+    assert sorted((r.doc_id, r.license) for r in found) == sorted(want)
+
+
+def test_license_scan_equals_containment_in_all_windows(spark):
+    # Invented notices without words in common, put into invented texts whole, changed, or cut.
+    rng = random.Random(12)
+    notices = [(f"L{n}", " ".join(f"n{n}x{i}" for i in range(n))) for n in (5, 6, 9, 14, 30, 70)]
+    rows, want = [], set()
+    for i in range(120):
+        name, text = rng.choice(notices)
+        words = text.split(" ")
+        for _ in range(i % 3):
+            words[rng.randrange(len(words))] = "changed"
+        words = words[: rng.choice([len(words), len(words), len(words) * 9 // 10])]
+        runs = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+        whole = text.split(" ")
+        share = sum(tuple(whole[k : k + 5]) in runs for k in range(len(whole) - 4)) / (len(whole) - 4)
+        before = rng.randrange(100)
+        rows.append((i, " ".join([*(f"w{rng.getrandbits(30)}" for _ in range(before)), *words, *(f"w{rng.getrandbits(30)}" for _ in range(40))])))
+        if share >= 0.8:
+            want.add((i, name, round(share, 9)))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"), notices).collect()
+    assert {(r.doc_id, r.license, round(r.containment, 9)) for r in found} == want
 
 
 def test_url_rules(spark):
