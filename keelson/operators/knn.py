@@ -1,17 +1,7 @@
-"""Nearest-neighbor classification: feature ranges, min-max scaling, exact k-nearest-neighbor search,
-votes and majority labels.
-
-The exact search never compares every query with every training row. Training rows are placed in a
-grid of cells over (up to) their first four features; each query first looks in its own cell and
-widens its box of cells, ring by ring, until its k-th candidate is nearer than any point outside the
-box could be. Only then are its neighbors final, so the result equals a full scan, ties included
-(equal distances go to the smaller training id). Points with equal features are collapsed first,
-keeping only the k smallest ids of each, so a value repeated by a third of all rows stays small.
-"""
+"""Nearest-neighbor classification: feature ranges, min-max scaling, neighbors, votes and majority labels."""
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 
@@ -19,22 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.numeric import euclidean_distance, round_decimal
-from keelson.session import work_dir
-
-# The grid aims at about k / CELL_FILL other training points sharing a point's cell.
-CELL_FILL = 4
-# Up to this many query-training pairs are compared directly, in one pass, instead of by grid.
-FULL_SCAN_PAIRS = 20_000_000
-# Quantiles per feature from which the candidate grids take their boundaries.
-QUANTILE_STEPS = 64
-# At most this many grid dimensions and cells.
-MAX_GRID_DIMS = 4
-MAX_GRID_CELLS = 1_000_000
-# Safety margin on the distance test, far below the 1e-4 resolution of the scaled features.
-DISTANCE_MARGIN = 1e-9
-INFINITE_GAP = 1e300
-
-log = logging.getLogger(__name__)
+from keelson.operators.neighbors import nearest_vectors
 
 
 def is_labeled(label: str) -> Column:
@@ -96,54 +71,28 @@ def min_max_scale(
     return df.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in df.columns])
 
 
-def _choose_grid(points: DataFrame, features: Sequence[str], n_points: int, k: int) -> list[list[float]]:
-    """Inner cell boundaries per grid feature, from quantiles of the training points.
-
-    Candidate grids of 2, 4, ... 64 cells per feature are measured in one pass by the expected number
-    of other points sharing a point's cell (the sum of squared cell counts over the point count); the
-    coarsest grid whose value is at most ``k / CELL_FILL`` is chosen, or the finest allowed one.
-    Correlated or clustered features thus get finer cells than their marginal quantiles suggest.
-    """
-    dims = len(features)
-    if dims == 0 or n_points <= k:
-        return [[] for _ in features]
-    finest = QUANTILE_STEPS
-    row = points.agg(*[F.percentile_approx(F.col(f), [i / finest for i in range(1, finest)], 10000).alias(f) for f in features]).first()
-    fine = [[float(b) for b in row[f]] for f in features]
-    candidates = {}
-    g = 2
-    while g <= finest and g**dims <= MAX_GRID_CELLS:
-        step = finest // g
-        candidates[g] = [sorted({b for b in fine[j][step - 1 :: step] if b is not None}) for j in range(dims)]
-        g *= 2
-    if not candidates:
-        return [[] for _ in features]
-    keys = []
-    for g, bounds in candidates.items():
-        sizes = [len(b) + 1 for b in bounds]
-        strides = [math.prod(sizes[:j]) for j in range(dims)]
-        key = sum((_cell_of(F.col(f), bounds[j]).cast("long") * F.lit(strides[j]) for j, f in enumerate(features)), F.lit(0).cast("long"))
-        keys.append(F.struct(F.lit(g).alias("g"), key.alias("cell")))
-    occupancy = (
-        points.select(F.explode(F.array(*keys)).alias("c"))
-        .groupBy("c.g", "c.cell")
-        .count()
-        .groupBy("g")
-        .agg((F.sum(F.col("count") * F.col("count")) / F.lit(n_points) - 1).alias("mates"))
-        .collect()
+def min_max_scale_vectors(df: DataFrame, vector: str, decimals: int | None = 4) -> DataFrame:
+    """``min_max_scale`` for features that stand in one array column, equally long in all rows; null vectors stay null."""
+    ranges = df.select(F.posexplode(vector).alias("at", "x")).groupBy("at").agg(
+        F.min("x").cast("double").alias("low"), F.max("x").cast("double").alias("high"), F.count(F.lit(1)).alias("rows")
     )
-    mates = {r["g"]: r["mates"] for r in occupancy}
-    for g in sorted(candidates):
-        if mates.get(g, 0.0) <= k / CELL_FILL:
-            return candidates[g]
-    return candidates[max(candidates)]
+    # One row for each feature.
+    ranges = ranges.orderBy("at").collect()
+    if len({r.rows for r in ranges}) > 1:
+        raise ValueError(f"the vectors in {vector} differ in length")
+    low, width = (F.array(*[F.lit(v) for v in values]).cast("array<double>") for values in ([r.low for r in ranges], [r.high - r.low for r in ranges]))
+
+    def scale(x: Column, i: Column) -> Column:
+        value = (x.cast("double") - F.get(low, i)) / F.get(width, i)
+        return F.when(F.get(width, i) == 0, F.when(x.isNotNull(), 0.0)).otherwise(value if decimals is None else round_decimal(value, decimals))
+
+    return df.withColumn(vector, F.transform(vector, scale))
 
 
-def _cell_of(x: Column, bounds: Sequence[float]) -> Column:
-    """Index of the cell holding ``x``: how many inner boundaries are at or below it."""
-    if not bounds:
-        return F.lit(0)
-    return sum((F.when(x >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
+def _as_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``df`` with its features as doubles in the array ``vector``, without rows that lack one: these have no distance."""
+    vector = F.array(*[F.col(f).cast("double") for f in features])
+    return df.withColumn("vector", vector).where(~F.exists("vector", lambda x: x.isNull()))
 
 
 def nearest_neighbors(
@@ -156,140 +105,13 @@ def nearest_neighbors(
     label: str = "label",
     exclude_self: bool = False,
     approximate: bool = False,
-    full_scan_pairs: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest training rows of every query by Euclidean distance over ``features``.
 
-    ``queries`` has ``query_id`` and the features; ``train`` has ``train_id``, ``label`` and the
-    features. Ties go to the smaller training id; a query with fewer than ``k`` training rows gets
-    them all. Rows with a null feature are left out on both sides. With ``exclude_self`` a query never takes the training row with its own id (for
-    leave-one-out). With ``approximate`` the search stops after the first ring of cells around each
-    query, trading exactness for a bounded amount of work per query.
-
-    When queries times (collapsed) training rows is at most ``full_scan_pairs`` (by default
-    ``FULL_SCAN_PAIRS``; 0 always uses the grid), every pair is
-    compared in one pass instead. The grid's cell boundaries are approximate quantiles of each grid feature over the training
-    points, so cells hold similar numbers of points even when outliers stretch a feature's range;
-    the outermost cells are open-ended.
-
-    Returns ``query_id, rank, train_id, label, distance`` with ranks 1 to k.
+    ``queries`` has ``query_id`` and the features; ``train`` has ``train_id``, ``label`` and the features. Rows with
+    a null feature are left out on both sides. See ``nearest_vectors`` for ties, the options and the result.
     """
-    spark = queries.sparkSession
-    work_dir(spark)
-    features = list(features)
-    grid_features = features[:MAX_GRID_DIMS]
-    dims = len(grid_features)
-    keep = k + (1 if exclude_self else 0)
-
-    # A row with a missing feature has no distance to anything: it neither asks nor answers.
-    complete = [F.col(f).isNotNull() for f in features]
-    all_present = complete[0]
-    for c in complete[1:]:
-        all_present = all_present & c
-    queries = queries.where(all_present)
-    # Equal feature vectors: only their smallest ids can ever be chosen.
-    same_point = Window.partitionBy(*features).orderBy(train_id)
-    points = (
-        train.where(all_present)
-        .select(train_id, label, *features)
-        .withColumn("_dup", F.row_number().over(same_point))
-        .where(F.col("_dup") <= keep)
-        .drop("_dup")
-        .checkpoint()
-    )
-    n_points = points.count()
-    limit = FULL_SCAN_PAIRS if full_scan_pairs is None else full_scan_pairs
-    if not approximate and limit and n_points * queries.count() <= limit:
-        # Few enough pairs: one exact pass over all of them, spread over blocks of training rows.
-        pairs = pairwise_distances(queries, points, features, query_id, train_id, label)
-        w = Window.partitionBy(query_id).orderBy("distance", train_id)
-        if exclude_self:
-            pairs = pairs.where(F.col(train_id) != F.col(query_id))
-        ranked = pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-        return ranked.select(query_id, "rank", train_id, label, "distance")
-    bounds = _choose_grid(points, grid_features, n_points, k)
-    sizes = [len(b) + 1 for b in bounds]
-    strides = [math.prod(sizes[:j]) for j in range(dims)]
-    log.info("nearest_neighbors: %d collapsed training points, cells per dimension %s", n_points, sizes)
-
-    def key_of(cols: Sequence[Column]) -> Column:
-        return sum((c.cast("long") * F.lit(strides[j]) for j, c in enumerate(cols)), F.lit(0).cast("long"))
-
-    def edge(j: int, index: Column) -> Column:
-        # Inner boundary ``index`` of dimension j (0-based), as a column.
-        return F.try_element_at(F.array(*[F.lit(b) for b in bounds[j]]), index + 1) if bounds[j] else F.lit(None).cast("double")
-
-    coords = [_cell_of(F.col(f), bounds[j]).alias(f"_c{j}") for j, f in enumerate(grid_features)]
-    train_cells = points.select(
-        F.col(train_id).alias("_tid"),
-        F.col(label).alias("_label"),
-        *[F.col(f).alias(f"_t_{f}") for f in features],
-        key_of([_cell_of(F.col(f), bounds[j]) for j, f in enumerate(grid_features)]).alias("_cell"),
-    ).checkpoint()
-
-    pending = queries.select(F.col(query_id).alias("_qid"), *features, *coords).withColumn("_R", F.lit(1 if approximate else 0)).checkpoint()
-    parts = []
-    while True:
-        # Every cell of each query's box: indexes from c - R to c + R, clipped to the grid.
-        boxed = pending
-        for j in range(dims):
-            rng = F.sequence(F.greatest(F.lit(0), F.col(f"_c{j}") - F.col("_R")), F.least(F.lit(sizes[j] - 1), F.col(f"_c{j}") + F.col("_R")))
-            boxed = boxed.withColumn(f"_b{j}", F.explode(rng))
-        probes = boxed.select("_qid", *features, key_of([F.col(f"_b{j}") for j in range(dims)]).alias("_cell"))
-        pairs = probes.join(train_cells, "_cell")
-        if exclude_self:
-            pairs = pairs.where(F.col("_tid") != F.col("_qid"))
-        dist = euclidean_distance([F.col(f) for f in features], [F.col(f"_t_{f}") for f in features])
-        w = Window.partitionBy("_qid").orderBy("_dist", "_tid")
-        cand = (
-            pairs.select("_qid", "_tid", "_label", dist.alias("_dist"))
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= k)
-            .checkpoint()
-        )
-        stats = cand.groupBy("_qid").agg(F.max("_rank").alias("_found"), F.max("_dist").alias("_kth"))
-        # Distance from the query to the nearest face of its box that has grid cells beyond it.
-        gaps = []
-        reach = []
-        for j, f in enumerate(grid_features):
-            if not bounds[j]:
-                continue
-            cj, x, r = F.col(f"_c{j}"), F.col(f), F.col("_R")
-            lower = F.when(cj - r <= 0, F.lit(INFINITE_GAP)).otherwise(x - edge(j, cj - r - 1))
-            upper = F.when(cj + r >= sizes[j] - 1, F.lit(INFINITE_GAP)).otherwise(edge(j, cj + r) - x)
-            gaps += [lower, upper]
-            # Rings needed so the box covers every cell within the k-th distance of the query.
-            radius = F.col("_kth") + F.lit(DISTANCE_MARGIN)
-            reach.append(F.greatest(cj - _cell_of(x - radius, bounds[j]), _cell_of(x + radius, bounds[j]) - cj))
-        gap = F.least(*gaps) if len(gaps) > 1 else (gaps[0] if gaps else F.lit(INFINITE_GAP))
-        needed = F.greatest(*reach) if len(reach) > 1 else (reach[0] if reach else F.lit(0))
-        judged = pending.join(stats, "_qid", "left").withColumn("_gap", gap)
-        everything = F.col("_gap") >= F.lit(INFINITE_GAP)
-        enough = F.coalesce(F.col("_found"), F.lit(0)) >= k
-        # An approximate search is content with any k candidates; an exact one needs proof that none is nearer.
-        proven = F.lit(True) if approximate else F.col("_kth") < F.col("_gap") - F.lit(DISTANCE_MARGIN)
-        resolved = everything | (enough & proven)
-        next_r = F.least(
-            F.lit(max(sizes)),
-            F.when(resolved, F.col("_R")).when(enough, F.greatest(F.col("_R") + 1, needed)).otherwise(F.col("_R") * 2 + 1),
-        )
-        judged = judged.withColumn("_done", resolved).withColumn("_next", next_r).checkpoint()
-        parts.append(cand.join(judged.where("_done").select("_qid"), "_qid", "left_semi"))
-        open_queries = judged.where(~F.col("_done"))
-        log.info("nearest_neighbors: round done, %d queries still open", open_queries.count())
-        pending = open_queries.select("_qid", *features, *[f"_c{j}" for j in range(dims)], F.col("_next").alias("_R")).checkpoint()
-        if pending.isEmpty():
-            break
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.union(p)
-    return result.select(
-        F.col("_qid").alias(query_id),
-        F.col("_rank").cast("int").alias("rank"),
-        F.col("_tid").alias(train_id),
-        F.col("_label").alias(label),
-        F.col("_dist").alias("distance"),
-    )
+    return nearest_vectors(_as_vector(queries, features), _as_vector(train, features), k, query_id, train_id, label, exclude_self=exclude_self, approximate=approximate)
 
 
 def pairwise_distances(
@@ -299,23 +121,22 @@ def pairwise_distances(
     query_id: str = "query_id",
     train_id: str = "train_id",
     label: str = "label",
-    block_rows: int = 50_000,
+    block_rows: int = 10_000,
 ) -> DataFrame:
     """Distance of every query to every training row (queries x training rows, all of them).
 
-    Training rows are hashed into blocks of about ``block_rows``; every query is copied once per
-    block and joined on the block id, so the pairs are spread over as many tasks as there are blocks
-    and no single key holds them all.
+    Both tables are dealt into blocks of about ``block_rows`` rows, and every block of one meets every block of
+    the other under a key of its own, so no task holds more than about the square of ``block_rows`` pairs.
     """
-    n_train = train.count()
-    blocks = max(1, math.ceil(n_train / block_rows))
+    blocks = [F.lit(max(1, math.ceil(df.count() / block_rows))).cast("long") for df in (queries, train)]
+    every = [F.explode(F.sequence(F.lit(0).cast("long"), n - 1)) for n in blocks]
+    q = queries.select(F.col(query_id).alias("_qid"), *features, F.pmod(F.xxhash64(query_id), blocks[0]).alias("_a"), every[1].alias("_b"))
     t = train.select(
         F.col(train_id).alias("_tid"), F.col(label).alias("_label"), *[F.col(f).alias(f"_t_{f}") for f in features],
-        F.pmod(F.xxhash64(train_id), F.lit(blocks)).alias("_block"),
+        every[0].alias("_a"), F.pmod(F.xxhash64(train_id), blocks[1]).alias("_b"),
     )
-    q = queries.select(F.col(query_id).alias("_qid"), *features, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("_block"))
     dist = euclidean_distance([F.col(f) for f in features], [F.col(f"_t_{f}") for f in features])
-    return q.join(t, "_block").select(
+    return q.join(t, ["_a", "_b"]).select(
         F.col("_qid").alias(query_id), F.col("_tid").alias(train_id), F.col("_label").alias(label), dist.alias("distance")
     )
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keelson.functions.numeric import round_decimal
-from keelson.operators import knn
+from keelson.operators import knn, neighbors
 
 FEATURES = ["f1", "f2", "f3", "f4"]
 SAMPLES = [
@@ -84,7 +84,7 @@ def brute_force(queries, train, k, exclude_self=False):
 
 @settings(max_examples=8, deadline=None)
 @given(st.integers(min_value=0, max_value=10_000), st.integers(min_value=1, max_value=7))
-def test_grid_search_equals_full_scan(spark, seed, k):
+def test_search_equals_full_scan(spark, seed, k):
     rnd = random.Random(seed)
     grid = [round(x * 0.1, 1) for x in range(11)]
     train = [(i, rnd.choice("xyz"), [rnd.choice(grid) for _ in range(4)]) for i in range(1, 400)]
@@ -93,16 +93,47 @@ def test_grid_search_equals_full_scan(spark, seed, k):
     tdf = spark.createDataFrame([(t, lab, *f) for t, lab, f in train], "train_id bigint, label string, f1 double, f2 double, f3 double, f4 double")
     qdf = spark.createDataFrame([(q, *f) for q, f in queries], "query_id bigint, f1 double, f2 double, f3 double, f4 double")
     got = {}
-    for r in knn.nearest_neighbors(qdf, tdf, FEATURES, k, full_scan_pairs=0).orderBy("query_id", "rank").collect():
+    for r in knn.nearest_neighbors(qdf, tdf, FEATURES, k).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.train_id, r.label))
     assert got == brute_force(queries, train, k)
-    direct = knn.nearest_neighbors(qdf, tdf, FEATURES, k).orderBy("query_id", "rank").collect()
-    assert [(r.query_id, r.train_id) for r in direct] == [(q, t) for q in sorted(got) for t, _ in got[q]]
 
 
-@pytest.mark.parametrize("full_scan_pairs", [0, knn.FULL_SCAN_PAIRS])
-def test_leave_one_out_excludes_self(spark, full_scan_pairs, monkeypatch):
-    monkeypatch.setattr(knn, "FULL_SCAN_PAIRS", full_scan_pairs)
+@pytest.mark.parametrize("dims", [1, 3, 64])
+def test_vector_search_equals_full_scan(spark, dims, monkeypatch):
+    # Clusters of different density, outliers, equal vectors, and groups split into parts.
+    monkeypatch.setattr(neighbors, "GROUP_PAIRS", 500)
+    monkeypatch.setattr(neighbors, "BLOCK_PAIRS", 300)
+    rnd = random.Random(dims)
+    centers = [[rnd.random() for _ in range(dims)] for _ in range(5)]
+    point = lambda: [round(x + rnd.gauss(0, rnd.choice([0.01, 0.1, 3.0])), 2) for x in rnd.choice(centers)]
+    train = [(f"t{i}", rnd.choice("xyz"), point()) for i in range(500)]
+    train += [(f"u{i}", "hot", centers[0]) for i in range(80)]
+    queries = [(f"q{i}", point()) for i in range(60)] + [(f"t{i}", train[i][2]) for i in range(30)] + [("same", centers[0])]
+    tdf = spark.createDataFrame(train, "t string, label string, vector array<double>").repartition(3)
+    qdf = spark.createDataFrame(queries, "q string, vector array<double>")
+    for alone in (False, True):
+        got = {}
+        for r in neighbors.nearest_vectors(qdf, tdf, 6, "q", "t", "label", exclude_self=alone).orderBy("q", "rank").collect():
+            got.setdefault(r.q, []).append((r.t, r.label))
+            assert r.rank == len(got[r.q])
+        assert got == brute_force(queries, train, 6, exclude_self=alone)
+    few = neighbors.nearest_vectors(qdf, tdf.limit(4), 6, "q", "t", "label")
+    assert few.count() == 4 * len(queries)
+    assert neighbors.nearest_vectors(qdf, tdf.limit(0), 6, "q", "t", "label").collect() == []
+    assert neighbors.nearest_vectors(qdf.limit(0), tdf, 6, "q", "t", "label").collect() == []
+
+
+def test_scaled_vectors_equal_scaled_columns(spark):
+    rows = [(1, [0.1, 5.0, 2.0]), (2, [0.30001, 5.0, -1.0]), (3, [0.77777, 5.0, 0.0]), (4, None)]
+    vectors = spark.createDataFrame(rows, "id int, v array<double>")
+    columns = knn.min_max_scale(vectors.select("id", *[vectors.v[i].alias(f"x{i}") for i in range(3)]), ["x0", "x1", "x2"])
+    want = {r.id: None if r.x0 is None else [r.x0, r.x1, r.x2] for r in columns.collect()}
+    assert dict(knn.min_max_scale_vectors(vectors, "v").collect()) == want
+    with pytest.raises(ValueError):
+        knn.min_max_scale_vectors(spark.createDataFrame([*rows, (5, [1.0])], "id int, v array<double>"), "v")
+
+
+def test_leave_one_out_excludes_self(spark):
     rnd = random.Random(9)
     rows = [(i, *[rnd.choice([0.1, 0.2, 0.3]) for _ in range(4)], rnd.choice(["p", "q"])) for i in range(1, 120)]
     loo = {r.id: r.predicted for r in knn.leave_one_out_predictions(samples(spark, rows), "id", FEATURES, "species", 5, decimals=None).collect()}

@@ -42,9 +42,9 @@ def test_top_k_is_limited_before_the_shuffle(spark, tables):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_nearest_neighbors_limit_per_query(spark, tables):
+def test_nearest_neighbors_never_pair_all_rows(spark, tables):
     plan = physical(knn.nearest_training_samples(spark, tables))
-    assert "WindowGroupLimit" in plan
+    assert "FlatMapCoGroupsInArrow" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_norm_needs_one_exchange(spark, tables):
