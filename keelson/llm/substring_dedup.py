@@ -9,16 +9,18 @@
 3. Chains: the matches of two documents are chained where they follow each other in both, less a cost for
    the words skipped. A Fenwick tree over the positions finds the best predecessor of each match.
 4. Alignment: chains are extended and aligned word by word; long and similar enough ones are passages.
+5. Where all seeds of a stretch occur earlier but no passage was found, whole runs of words are matched with their
+   own first occurrence. So no exact copy is hidden by documents that hold most of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.words import mix, shingle_hashes, slices, word_hashes
@@ -28,6 +30,7 @@ SEED_WORDS = 4
 WINDOW = 3
 SKIP_COST = 0.1  # per word skipped on either side, in words matched
 MARGIN = 64  # words read beyond a chain's ends
+RUN_BITS = 1 << 26  # bits that tell which whole runs are asked for; 8 MB whatever the size of the corpus
 MISMATCH = -3  # against 1 for an equal word, where a chain is extended
 
 
@@ -57,6 +60,19 @@ def seed_pairs(found: np.ndarray, at: np.ndarray, line: np.ndarray, span: int) -
     return mix(mix(found[far] + np.uint64(span)) + found[last] + (at[last] - at[far]).astype(np.uint64)), at[far], at[last]
 
 
+def stretches(at: np.ndarray, earlier: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the longest stretches whose seeds, repeated ones at ``at``, all occur in an earlier document too.
+
+    A run of words that an earlier document has lies in one stretch: between two seeds of a text there are fewer than
+    WINDOW others, so a larger gap or a seed that first occurs here ends it.
+    """
+    at = at[earlier.astype(bool)] if len(at) else at
+    cut = np.flatnonzero(np.diff(at) > WINDOW)
+    begin, end = np.maximum(at[np.concatenate([[0], cut + 1])[: len(at)]] - (WINDOW - 1), 0), at[np.concatenate([cut, [len(at) - 1]])[: len(at)]] + SEED_WORDS + WINDOW - 1
+    long = end - begin >= min_words
+    return begin[long], end[long]
+
+
 def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     """Chains of matches (x in one text, y in the other), best first, each match in one chain at most."""
     order = np.lexsort((y, x))
@@ -204,9 +220,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, i
             for i, row in enumerate(batch.column(1)):
                 at, found, line = (row.values.field(k).to_numpy() for k in range(3))
                 parts += [(*seed_pairs(found.view(np.uint64), at.astype(np.int64), line, span), i) for span in spans]
+                # Rows without a seed are stretches that can hold a passage from earlier documents.
+                begin, end = stretches(at.astype(np.int64), row.values.field(3).to_numpy(zero_copy_only=False), min_words)
+                parts.append((np.zeros(len(begin), np.uint64), begin, end, i))
             keys, at, to = (np.concatenate([p[k] for p in parts]) for k in range(3))
             text = np.repeat([p[3] for p in parts], [len(p[0]) for p in parts])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(at, pa.int32()), pa.array(to, pa.int32())], ["seed", "id", "at", "to"])
+            stretch = np.repeat(np.arange(len(parts)) % 3 == 2, [len(p[0]) for p in parts])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64), mask=stretch), batch.column(0).take(pa.array(text)), pa.array(at, pa.int32()), pa.array(to, pa.int32())], ["seed", "id", "at", "to"])
 
     def with_first(df: DataFrame, *places: str) -> DataFrame:
         firsts = df.groupBy("seed").agg(F.min(F.struct("id", *places)).alias("first"), F.max("id").alias("last")).where("first.id <> last")
@@ -215,11 +235,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, i
     placed = settled(with_first(shared, "at").select("seed", "id", "at", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at")), "placed")
     line = F.xxhash64("first_id", F.col("at") - F.col("first_at")).alias("line")
     # One document's seeds at most in each list.
-    listed = placed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "seed", line))).alias("seeds"))
-    paired = with_first(settled(listed.mapInArrow(find_pairs, f"seed bigint, id {kind}, at int, to int"), "seed_pairs"), "at", "to")
+    earlier = (F.col("first_id") != F.col("id")).alias("earlier")
+    listed = placed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "seed", line, earlier))).alias("seeds"))
+    pairs_and_stretches = settled(listed.mapInArrow(find_pairs, f"seed bigint, id {kind}, at int, to int"), "seed_pairs")
+    paired = with_first(pairs_and_stretches.where("seed is not null"), "at", "to")
     ends = F.explode(F.array(*[F.struct(F.col(p).alias("at"), F.col(f"first.{p}").alias("first_at")) for p in ("at", "to")]))
     matches = paired.select("id", F.col("first.id").alias("first_id"), ends.alias("m")).select("id", "first_id", "m.*")
-    matches = matches.union(placed.select("id", "first_id", "at", "first_at")).where("id <> first_id")
+    matches = matches.union(placed.select("id", "first_id", "at", "first_at"))
+    found = settled(_aligned_matches(matches, texts, min_words, percent, settled), "found")
+    hidden = _whole_runs(pairs_and_stretches.where("seed is null").select("id", "at", "to"), found, texts, min_words, settled)
+    return found.unionByName(hidden).select(F.col("id").alias(id_col), "start", "words", "first_id", "first_start", "first_words", "identity")
+
+
+def _aligned_matches(matches: DataFrame, texts: DataFrame, min_words: int, percent: int, settled: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The passages around matches ``id, first_id, at, first_at``: these chained, and the texts aligned along the chains."""
+    kind = texts.schema["id"].dataType.simpleString()
 
     @F.arrow_udf("array<struct<x:array<int>,y:array<int>>>")
     def chained(matched: pa.Array) -> pa.Array:
@@ -232,7 +262,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, i
         return pa.array(out, pa.list_(pa.struct([("x", pa.list_(pa.int32())), ("y", pa.list_(pa.int32()))])))
 
     # One document's seeds at most in each list.
-    pairs = matches.groupBy("id", "first_id").agg(F.collect_list(F.struct("at", "first_at")).alias("matched")).where(F.size("matched") > 1)
+    pairs = matches.where("id <> first_id").groupBy("id", "first_id").agg(F.collect_list(F.struct("at", "first_at")).alias("matched")).where(F.size("matched") > 1)
     found = pairs.select("id", "first_id", F.explode(chained("matched")).alias("chain")).select("id", "first_id", "chain.x", "chain.y")
     (a, b), (c, d) = _span("x"), _span("y")
     found = settled(found.select("*", a.alias("from"), b.alias("to"), c.alias("first_from"), d.alias("first_to")), "chains")
@@ -265,5 +295,73 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, i
         ["first_id", "first_from", "first_to"],
     )
     result = sides.select("id", "first_id", aligned("words", "first_words", "x", "y", "from", "first_from").alias("p")).select("id", "first_id", "p.*")
-    long = result.where((F.least("words", "first_words") >= min_words) & (F.col("identity") * 100 >= percent)).distinct()
-    return long.select(F.col("id").alias(id_col), "start", "words", "first_id", "first_start", "first_words", "identity")
+    return result.where((F.least("words", "first_words") >= min_words) & (F.col("identity") * 100 >= percent)).distinct()
+
+
+def _whole_runs(asked: DataFrame, found: DataFrame, texts: DataFrame, min_words: int, settled: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Passages of ``min_words`` equal words or more that no found passage holds.
+
+    All parts of such a run can first occur in documents that don't have the whole, and then lead only there. The
+    runs of ``asked``, stretches ``id, at, to`` of seeds that all occur earlier, are hashed whole and matched with
+    their own first occurrence. A table of bits keeps what other texts have to send to the runs asked for.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+    known = found.select("id", F.struct("start", (F.col("start") + F.col("words")).alias("end")).alias("passage")).groupBy("id").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+
+    @F.arrow_udf("array<struct<`from`:int,until:int>>")
+    def gaps(begin: pa.Array, end: pa.Array, passages: pa.Array) -> pa.Array:
+        """Where runs begin that lie in no passage."""
+        out = []
+        for at, to, held in zip(begin.to_pylist(), end.to_pylist(), passages.to_pylist(), strict=True):
+            found = []
+            for passage in [*(held or []), {"start": to, "end": to}]:
+                until = min(passage["start"], to - min_words + 1)
+                if at < until:
+                    found.append({"from": at, "until": until})
+                at = max(at, passage["end"] - min_words + 1)
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct([("from", pa.int32()), ("until", pa.int32())])))
+
+    open_runs = asked.join(known, "id", "left").select("id", F.explode(gaps("at", "to", "passages")).alias("gap")).select("id", "gap.*")
+
+    def hashed(words: np.ndarray) -> np.ndarray:
+        return shingle_hashes(words, min_words)
+
+    def runs_asked_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 200):
+            words, bounds = word_hashes(batch.column(3), lower=True)
+            for i, (begin, until) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
+                runs = hashed(words[bounds[i] : bounds[i + 1]][begin : until + min_words - 1])
+                columns = [pa.array(runs.view(np.int64)), batch.column(0).take(pa.array(np.full(len(runs), i))), pa.array(np.arange(begin, begin + len(runs)), pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["seed", "id", "at"])
+
+    asked_runs = open_runs.join(texts, "id").select("id", "from", "until", "text").mapInArrow(runs_asked_for, f"seed bigint, id {kind}, at int")
+    asked_runs = settled(asked_runs, "asked_runs")
+    bit = F.pmod("seed", F.lit(RUN_BITS))
+    filled = asked_runs.groupBy(F.floor(bit / 32).cast("int").alias("cell")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 32).cast("int"))).alias("bits"))
+    bits = np.zeros(RUN_BITS // 32, np.uint32)
+    for cell in filled.toLocalIterator():
+        bits[cell["cell"]] = cell["bits"]
+    if not bits.any():
+        return found.limit(0)
+
+    def runs_in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 500):
+            words, bounds = word_hashes(batch.column(1), lower=True)
+            runs = hashed(words)
+            place = runs.view(np.int64) % RUN_BITS
+            at = np.flatnonzero(bits[place // 32] >> (place % 32).astype(np.uint32) & 1)
+            text = np.searchsorted(bounds, at, "right") - 1
+            inside = at + min_words <= bounds[text + 1]
+            at, text = at[inside], text[inside]
+            yield pa.RecordBatch.from_arrays([pa.array(runs[at].view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(at - bounds[text], pa.int32())], ["seed", "id", "at"])
+
+    firsts = texts.mapInArrow(runs_in_texts, f"seed bigint, id {kind}, at int").groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"))
+    matched = asked_runs.join(firsts, "seed").where("first.id <> id")
+    # Runs that follow each other in both texts are one passage.
+    shift = (F.col("at") - F.col("first.at")).alias("shift")
+    line = Window.partitionBy("id", "first.id", shift).orderBy("at")
+    joined = matched.distinct().select("id", "first", "at", shift, (F.col("at") - F.row_number().over(line)).alias("island"))
+    passages = joined.groupBy("id", F.col("first.id").alias("first_id"), "shift", "island").agg(F.min("at").alias("start"), F.max("at").alias("last"))
+    words = (F.col("last") - F.col("start") + min_words).cast("int")
+    return passages.select("id", "first_id", "start", words.alias("words"), (F.col("start") - F.col("shift")).alias("first_start"), words.alias("first_words"), F.lit(1.0).alias("identity"))

@@ -309,6 +309,50 @@ def test_passages_whose_parts_stand_in_earlier_documents(spark):
     assert found == {(3, 2, 9, 80), (7, 6, 9, 98), (11, 10, 9, 60), (15, 14, 9, 50)}
 
 
+def test_no_exact_passage_is_hidden_by_parts_of_it(spark):
+    # Invented words; of every passage the last two documents share, earlier ones hold nearly all from either end.
+    rng = random.Random(5)
+    fresh = lambda n: [f"{rng.getrandbits(40):x}" for _ in range(n)]
+    rows, want = [], set()
+    for size, count in [(45, 40), (48, 40), (49, 40)]:
+        for _ in range(count):
+            passage = fresh(50)
+            held = [fresh(20) + passage[:size] + fresh(20), fresh(20) + passage[50 - size :] + fresh(20)]
+            rows += [*held, fresh(rng.randrange(20)) + passage + fresh(20), fresh(9) + passage + fresh(20)]
+            want.add((len(rows) - 1, len(rows) - 2, 9))
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id bigint, text string")
+    found = substring_dedup.repeated_passages(table).collect()
+    assert want <= {(r.doc_id, r.first_id, r.start) for r in found}
+    assert all(r.words >= 50 and r.identity >= 0.8 for r in found)
+
+
+def test_exact_passages_equal_a_comparison_of_all_runs(spark):
+    # Texts put together from parts of invented phrases: every word of a run of 12 that an earlier text has is found.
+    rng = random.Random(15)
+    phrases = [[f"{rng.getrandbits(40):x}" for _ in range(rng.randint(6, 30))] for _ in range(25)]
+    rows = []
+    for _ in range(120):
+        words = []
+        for _ in range(rng.randint(1, 5)):
+            phrase = rng.choice(phrases)
+            begin = rng.randrange(len(phrase) // 2)
+            words += phrase[begin : begin + rng.randint(4, 30)] + [f"{rng.getrandbits(40):x}"] * rng.randint(0, 1)
+        rows.append(words)
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id bigint, text string")
+    held = {}
+    for r in substring_dedup.repeated_passages(table, min_words=12, percent=100).collect():
+        assert rows[r.doc_id][r.start : r.start + r.words] == rows[r.first_id][r.first_start : r.first_start + r.first_words]
+        held.setdefault(r.doc_id, set()).update(range(r.start, r.start + r.words))
+    seen = {}
+    for i, words in enumerate(rows):
+        runs = [tuple(words[k : k + 12]) for k in range(len(words) - 11)]
+        for k, run in enumerate(runs):
+            if seen.get(run, i) != i:
+                assert set(range(k, k + 12)) <= held.get(i, set()), (i, k, words)
+        for run in runs:
+            seen.setdefault(run, i)
+
+
 @pytest.mark.parametrize("percent", [80, 85, 90])
 def test_passages_with_many_edits(spark, percent):
     # Invented words; every passage is copied once with words changed at random places.
