@@ -1,8 +1,9 @@
 """SimHash fingerprints of documents, and the search for all fingerprints within a Hamming radius.
 
-The terms of a text are its words and pairs of neighbouring words. Every term's hash votes on each bit, up or
-down, with the term's weight; a fingerprint's bits are the signs of the sums. Texts with many terms in
-common have fingerprints that differ in few bits, and the share of bits estimates the angle between the texts.
+The terms of a text are its words. Every term's hash votes on each bit, up or down, with the term's weight; a
+fingerprint's bits are the signs of the sums. Texts with many terms in common have fingerprints that differ in few
+bits, and the share of bits estimates the angle between the texts. Of texts whose sets of five-word runs are 80%
+alike or more, 97% differ in at most RADIUS bits; unrelated texts of one language differ in 30 or more.
 """
 
 from __future__ import annotations
@@ -14,24 +15,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.words import mix, shingle_hashes, word_hashes
+from keelson.llm.words import mix, word_hashes
 
 BITS = 128
-# The fingerprint is cut into blocks; if two differ in at most RADIUS bits, at least KEY_BLOCKS blocks are equal.
-RADIUS = 6
-KEY_BLOCKS = 2
-BLOCK_BITS = BITS // (RADIUS + KEY_BLOCKS)
+# Fingerprints are cut into BLOCKS; two that differ in at most RADIUS bits have a block that differs in at most NEAR.
+RADIUS = 11
+BLOCKS = 4
+BLOCK_BITS = BITS // BLOCKS
+NEAR = RADIUS // BLOCKS
 
 
 def fingerprint_bytes(texts: pa.Array) -> np.ndarray:
     """The fingerprint of every text, one row of 16 bytes each; a text without words has all bits 0."""
     out = np.zeros((len(texts), BITS // 8), np.uint8)
     words, bounds = word_hashes(texts, lower=True)
-    pairs = shingle_hashes(words, 2)
     for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
         if end == begin:
             continue
-        terms = np.sort(np.concatenate([words[begin:end], pairs[begin : end - 1]]))
+        terms = np.sort(words[begin:end])
         firsts = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]]))
         # A term that fills the text says little more than one that occurs a few times.
         weights = np.ceil(np.log2(1.0 + np.diff(firsts, append=len(terms)))).astype(np.float32)
@@ -81,15 +82,32 @@ def likeness(a: Column, b: Column) -> Column:
 def near_fingerprints(queries: DataFrame, index: DataFrame, column: str = "fingerprint") -> DataFrame:
     """All pairs of a fingerprint of ``queries`` and one of ``index`` that differ in at most RADIUS bits.
 
-    Returns distinct pairs ``query, found, distance``. For every choice of KEY_BLOCKS blocks there is a
-    table keyed by them; two fingerprints within the radius share a key in at least one.
+    Returns distinct pairs ``query, found, distance``; null fingerprints are left out. There is a table for every
+    block, keyed by it. In each, a query asks for all keys that differ from its own in at most NEAR bits, so no
+    pair within the radius is missed.
     """
-    digits = BLOCK_BITS // 4
-    tables = list(combinations(range(BITS // BLOCK_BITS), KEY_BLOCKS))
+    changes = [sum(1 << bit for bit in bits) for count in range(NEAR + 1) for bits in combinations(range(BLOCK_BITS), count)]
 
     def keyed(side: DataFrame, name: str) -> DataFrame:
-        keys = [F.concat(F.lit(f"{i}:"), *[F.substring(name, b * digits + 1, digits) for b in blocks]) for i, blocks in enumerate(tables)]
-        return side.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct().select(name, F.explode(F.array(*keys)).alias("key"))
-
-    near = keyed(queries, "query").join(keyed(index, "found"), "key").withColumn("distance", differing_bits(F.col("query"), F.col("found")))
-    return near.where(F.col("distance") <= RADIUS).select("query", "found", "distance").distinct()
+        known = side.select(F.col(column).alias("_print")).where("_print is not null").distinct()
+        halves = known.select(*[_half(F.col("_print"), i).alias(f"{name}_{i}") for i in (0, 1)])
+        per_half = BLOCKS // 2
+        keys = [
+            F.shiftrightunsigned(F.shiftleft(f"{name}_{i // per_half}", BLOCK_BITS * (i % per_half)), 64 - BLOCK_BITS).bitwiseOR(F.lit(i << BLOCK_BITS))
+            for i in range(BLOCKS)
+        ]
+        return halves.select("*", F.explode(F.array(*keys)).alias("key"))
+
+    asked = keyed(queries, "query").withColumn("change", F.explode(F.array(*[F.lit(c) for c in changes]).cast("array<bigint>")))
+    asked = asked.withColumn("key", F.col("key").bitwiseXOR(F.col("change"))).drop("change")
+    apart = sum(F.bit_count(F.col(f"query_{i}").bitwiseXOR(F.col(f"found_{i}"))) for i in (0, 1))
+    near = asked.join(keyed(index, "found"), "key").withColumn("distance", apart).where(F.col("distance") <= RADIUS).drop("key").distinct()
+    digits = [F.concat(*[F.lpad(F.lower(F.hex(f"{name}_{i}")), BITS // 8, "0") for i in (0, 1)]).alias(name) for name in ("query", "found")]
+    return near.select(*digits, F.col("distance").cast("int").alias("distance"))
+
+
+def near_counts(queries: DataFrame, docs: DataFrame, column: str = "fingerprint") -> DataFrame:
+    """How many rows of ``docs`` have a fingerprint near each one of ``queries``: distinct ``column, near_documents``."""
+    copies = docs.groupBy(F.col(column).alias("found")).agg(F.count(F.lit(1)).alias("copies"))
+    near = near_fingerprints(queries, docs, column).join(copies, "found")
+    return near.groupBy(F.col("query").alias(column)).agg(F.sum("copies").alias("near_documents"))

@@ -1,6 +1,7 @@
 """The corpus operators against brute force, library tokenizers and exact round trips, on small made-up rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -11,7 +12,7 @@ import pytest
 
 from keelson.llm import byte_bpe, exact_dedup, fingerprints, jaccard_join, licenses, source_mix, substring_dedup, token_counts, toxicity, url_filters
 from keelson.operators.components import components
-from keelson.llm.words import word_hashes
+from keelson.llm.words import mix, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, source string, class string, id string, words int, count int"
@@ -201,12 +202,42 @@ def test_fingerprints_find_all_neighbours(spark, docs, texts):
     assert by_id[3] == by_id[max(texts)] and by_id[30] != by_id[31]
     rng = random.Random(1)
     base = int(by_id[30], 16)
-    flipped = [f"{base ^ sum(1 << b for b in rng.sample(range(128), k)):032x}" for k in range(0, 12) for _ in range(6)]
+    flipped = [f"{base ^ sum(1 << b for b in rng.sample(range(128), k)):032x}" for k in range(0, 17) for _ in range(6)]
     index = spark.createDataFrame([(f,) for f in [*flipped, *by_id.values(), None]], "fingerprint string")
     want = {(q, f): d for q in by_id.values() for f in {*flipped, *by_id.values()} if (d := (int(q, 16) ^ int(f, 16)).bit_count()) <= fingerprints.RADIUS}
     assert {(r.query, r.found): r.distance for r in fingerprints.near_fingerprints(prints, index).collect()} == want
 
 
+def test_fingerprints_equal_a_plain_vote():
+    texts = ["a b a c", "Word word other", "x", "", None, " ".join(f"w{i % 50}" for i in range(900))]
+    found = fingerprints.fingerprint_bytes(pa.array(texts))
+    for text, row in zip(texts, found, strict=True):
+        votes = [0] * 128
+        words = (text or "").lower().split()
+        for word in set(words):
+            value = word_hashes(pa.array([word]))[0]
+            both = value.tobytes() + mix(value + np.uint64(1)).tobytes()
+            weight = math.ceil(math.log2(1 + words.count(word)))
+            for bit in range(128):
+                votes[bit] += weight if both[bit // 8] >> (7 - bit % 8) & 1 else -weight
+        assert "".join(f"{b:08b}" for b in row) == "".join(str(int(v > 0)) for v in votes)
+
+
+def test_near_copies_are_within_the_radius(spark):
+    # Invented texts with words changed until the sets of five-word runs are about 80% alike.
+    rng = random.Random(31)
+    words = [f"w{i}" for i in range(2000)]
+    pairs = []
+    for _ in range(200):
+        text = [words[int(2000 * rng.random() ** 3)] for _ in range(rng.choice([100, 300]))]
+        copy = list(text)
+        while len(shingles(" ".join(text)) & shingles(" ".join(copy))) >= 0.82 * len(shingles(" ".join(text)) | shingles(" ".join(copy))):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        pairs.append((" ".join(text), " ".join(copy)))
+    a, b = (np.unpackbits(fingerprints.fingerprint_bytes(pa.array(side)), axis=1) for side in zip(*pairs, strict=True))
+    assert np.mean((a != b).sum(axis=1) <= fingerprints.RADIUS) >= 0.9
+
+
 # Notices as they are commonly written, and the licence each means.
 WRITTEN = {
     "This project is licensed under the MIT License - see the LICENSE file.": "MIT",
