@@ -101,7 +101,8 @@ def near_fingerprints(queries: DataFrame, index: DataFrame, column: str = "finge
     asked = keyed(queries, "query").withColumn("change", F.explode(F.array(*[F.lit(c) for c in changes]).cast("array<bigint>")))
     asked = asked.withColumn("key", F.col("key").bitwiseXOR(F.col("change"))).drop("change")
     apart = sum(F.bit_count(F.col(f"query_{i}").bitwiseXOR(F.col(f"found_{i}"))) for i in (0, 1))
-    near = asked.join(keyed(index, "found"), "key").withColumn("distance", apart).where(F.col("distance") <= RADIUS).drop("key").distinct()
+    # Far more keys are asked for than there are fingerprints, which Spark can't foresee: no side is broadcast.
+    near = asked.join(keyed(index, "found").hint("merge"), "key").withColumn("distance", apart).where(F.col("distance") <= RADIUS).drop("key").distinct()
     digits = [F.concat(*[F.lpad(F.lower(F.hex(f"{name}_{i}")), BITS // 8, "0") for i in (0, 1)]).alias(name) for name in ("query", "found")]
     return near.select(*digits, F.col("distance").cast("int").alias("distance"))
 
