@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.words import mix, shingle_hashes, slices, word_hashes
+from keelson.llm.words import SpanHasher, mix, shingle_hashes, slices, word_hashes
 from keelson.session import run_dir
 
 SEED_WORDS = 4
@@ -167,7 +167,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, i
 
     Returns ``id, start, words`` (the passage, in words), ``first_id, first_start, first_words`` (where it
     stands in the document with the smallest id among those that share its seeds) and ``identity``. The first
-    document appears only as ``first_id``. Words are told apart by white space, A-Z counts as a-z. Null and
+    document appears only as ``first_id``. Where a text repeats a part of itself, ``first_words`` can differ much
+    from ``words``; then every run of ``min_words`` words of the passage stands there. Words are told apart by white space, A-Z counts as a-z. Null and
     short texts, documents with a null id, passages repeated in one document alone, and runs of one repeated
     word have no rows. Rows
     repeated with one id count once; other columns are ignored.
@@ -325,7 +326,8 @@ def _whole_runs(asked: DataFrame, found: DataFrame, texts: DataFrame, min_words:
     open_runs = asked.join(known, "id", "left").select("id", F.explode(gaps("at", "to", "passages")).alias("gap")).select("id", "gap.*")
 
     def hashed(words: np.ndarray) -> np.ndarray:
-        return shingle_hashes(words, min_words)
+        starts = np.arange(max(0, len(words) - min_words + 1))
+        return SpanHasher(words)(starts, starts + min_words)
 
     def runs_asked_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
@@ -358,10 +360,10 @@ def _whole_runs(asked: DataFrame, found: DataFrame, texts: DataFrame, min_words:
 
     firsts = texts.mapInArrow(runs_in_texts, f"seed bigint, id {kind}, at int").groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"))
     matched = asked_runs.join(firsts, "seed").where("first.id <> id")
-    # Runs that follow each other in both texts are one passage.
-    shift = (F.col("at") - F.col("first.at")).alias("shift")
-    line = Window.partitionBy("id", "first.id", shift).orderBy("at")
-    joined = matched.distinct().select("id", "first", "at", shift, (F.col("at") - F.row_number().over(line)).alias("island"))
-    passages = joined.groupBy("id", F.col("first.id").alias("first_id"), "shift", "island").agg(F.min("at").alias("start"), F.max("at").alias("last"))
-    words = (F.col("last") - F.col("start") + min_words).cast("int")
-    return passages.select("id", "first_id", "start", words.alias("words"), (F.col("start") - F.col("shift")).alias("first_start"), words.alias("first_words"), F.lit(1.0).alias("identity"))
+    # Runs that follow each other and first occur in one document are one passage, also where it repeats a part of itself.
+    line = Window.partitionBy("id", "first.id").orderBy("at")
+    joined = matched.distinct().select("id", "first", "at", (F.col("at") - F.row_number().over(line)).alias("island"))
+    first = F.min("first.at").alias("first_start"), (F.max("first.at") - F.min("first.at") + min_words).cast("int").alias("first_words")
+    words = (F.max("at") - F.min("at") + min_words).cast("int").alias("words")
+    passages = joined.groupBy("id", F.col("first.id").alias("first_id"), "island").agg(F.min("at").alias("start"), words, *first)
+    return passages.drop("island").withColumn("identity", F.lit(1.0))

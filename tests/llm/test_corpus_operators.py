@@ -372,7 +372,9 @@ def test_exact_passages_equal_a_comparison_of_all_runs(spark):
     table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id bigint, text string")
     held = {}
     for r in substring_dedup.repeated_passages(table, min_words=12, percent=100).collect():
-        assert rows[r.doc_id][r.start : r.start + r.words] == rows[r.first_id][r.first_start : r.first_start + r.first_words]
+        first = rows[r.first_id][r.first_start : r.first_start + r.first_words]
+        runs = {tuple(first[k : k + 12]) for k in range(len(first) - 11)}
+        assert all(tuple(rows[r.doc_id][k : k + 12]) in runs for k in range(r.start, r.start + r.words - 11))
         held.setdefault(r.doc_id, set()).update(range(r.start, r.start + r.words))
     seen = {}
     for i, words in enumerate(rows):
