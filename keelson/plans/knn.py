@@ -89,8 +89,8 @@ def knn_predictions_k3(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_knn_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Majority label of about the 15 nearest labeled samples, searched only in the grid cells next
-    to each query, for query sets too large for an exact search: ``sample_id, species``."""
+    """Majority label of about the 15 nearest labeled samples, searched only in each query's own cell, for query
+    sets too large for an exact search: ``sample_id, species``."""
     return _predictions(spark, tables_dir, NEIGHBORS, approximate=True)
 
 
