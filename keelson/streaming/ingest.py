@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keelson.session import run_dir
 from keelson.sources.catalog import split_catalog_lines
 from keelson.sources.edges import parse_edge_lines
-from keelson.streaming.tables import BatchLog, VersionedTable, run_until_caught_up, table_stream
+from keelson.streaming.tables import BatchLog, BucketedTable, run_until_caught_up, table_stream
 
 CATALOG_SCHEMA = "movie_id bigint, title string, genres string, line_id bigint"
 
@@ -25,41 +25,44 @@ def start_edge_ingest(lines: DataFrame, table: str, checkpoint: str, available_n
     return writer.start()
 
 
-def edge_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edge_lines_stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ingest the ``edge_lines`` files as a stream into an edge table: ``line_id, src, dst``."""
-    out = run_dir(spark, "edge_ingest")
+    out = state_dir or run_dir(spark, "edge_ingest")
     run_until_caught_up(start_edge_ingest(table_stream(spark, f"{tables_dir}/edge_lines.parquet"), f"{out}/edges", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/edges")
 
 
-def merge_catalog(previous: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per movie_id over both tables: the record with the greatest line_id wins."""
-    both = previous.select("movie_id", "title", "genres", "line_id").union(records.select("movie_id", "title", "genres", "line_id"))
-    best = both.groupBy("movie_id").agg(F.max_by(F.struct("title", "genres", "line_id"), F.col("line_id")).alias("_r"))
+def merge_catalog(records: DataFrame) -> DataFrame:
+    """One row per movie_id: the record with the greatest line_id wins."""
+    best = records.groupBy("movie_id").agg(F.max_by(F.struct("title", "genres", "line_id"), F.col("line_id")).alias("_r"))
     return best.select("movie_id", "_r.title", "_r.genres", "_r.line_id")
 
 
+def catalog_table(spark: SparkSession, root: str) -> BucketedTable:
+    return BucketedTable(spark, root, CATALOG_SCHEMA, "movie_id", merge_catalog)
+
+
 def start_catalog_ingest(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parse a stream of ``(line_id, line)`` catalog CSV lines: record lines are merged into the
     catalog table (keyed by movie_id, greatest line_id winning), other non-blank lines other than
     the header go to the quarantine log with their line_id."""
     spark = lines.sparkSession
-    catalog = VersionedTable(spark, f"{root}/catalog", CATALOG_SCHEMA)
+    catalog = catalog_table(spark, f"{root}/catalog")
     quarantine = BatchLog(spark, f"{root}/quarantine")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         records, rejected = split_catalog_lines(batch.select("line_id", "line"))
         quarantine.write(rejected.select("line_id", "line"), batch_id)
-        catalog.commit(merge_catalog(catalog.read(before=batch_id), records), batch_id)
+        catalog.merge_batch(records.select("movie_id", "title", "genres", "line_id"), batch_id)
 
     writer = lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def catalog_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_lines_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ingest the ``catalog_lines`` files as a stream into a clean catalog, one row per movie:
     ``movie_id, title, genres``. Non-record lines land in a quarantine table beside it."""
-    out = run_dir(spark, "catalog_ingest")
+    out = state_dir or run_dir(spark, "catalog_ingest")
     run_until_caught_up(start_catalog_ingest(table_stream(spark, f"{tables_dir}/catalog_lines.parquet"), out, f"{out}/_checkpoint"))
-    return VersionedTable(spark, f"{out}/catalog", CATALOG_SCHEMA).read().select("movie_id", "title", "genres")
+    return catalog_table(spark, f"{out}/catalog").read().select("movie_id", "title", "genres")

@@ -42,7 +42,7 @@ def start_keyword_counts(
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         counts_log.write(changed, batch_id)
         if with_top:
-            touched = changed.select("genre").distinct()
+            touched = counts_log.read(COUNTS_SCHEMA).where(F.col("batch_id") == batch_id).select("genre").distinct()
             counts = counts_log.latest_per_key(["genre", "word"], ["n"], COUNTS_SCHEMA).join(touched, "genre", "left_semi")
             top = kw.top_k_per_group(counts, "genre", [F.desc("n"), F.asc("word")], TOP_K)
             top_log.write(kw.ranked_lists(top, "genre", "word"), batch_id)
@@ -63,17 +63,17 @@ def read_top(spark: SparkSession, root: str) -> DataFrame:
     return BatchLog(spark, f"{root}/top").latest_per_key(["genre"], ["words"], TOP_SCHEMA)
 
 
-def movie_keyword_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def movie_keyword_counts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keyword counts per genre over ``movies`` read as a stream: ``genre, word, n``."""
-    out = run_dir(spark, "keyword_counts_stream")
+    out = state_dir or run_dir(spark, "keyword_counts_stream")
     stop_words = read_table(spark, tables_dir, "stop_words")
     run_until_caught_up(start_keyword_counts(table_stream(spark, f"{tables_dir}/movies.parquet"), stop_words, out, f"{out}/_checkpoint"))
     return read_counts(spark, out)
 
 
-def movie_top_keywords_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def movie_top_keywords_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The 10 most frequent keywords per genre, kept current over ``movies`` read as a stream."""
-    out = run_dir(spark, "top_keywords_stream")
+    out = state_dir or run_dir(spark, "top_keywords_stream")
     stop_words = read_table(spark, tables_dir, "stop_words")
     run_until_caught_up(
         start_keyword_counts(table_stream(spark, f"{tables_dir}/movies.parquet"), stop_words, out, f"{out}/_checkpoint", with_top=True)

@@ -32,8 +32,8 @@ def start_knn_stream(samples: DataFrame, root: str, checkpoint: str, k: int = NE
     return writer.start()
 
 
-def sample_knn_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sample_knn_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Predictions for every unlabeled sample after ``samples`` has streamed in: ``sample_id, species``."""
-    out = run_dir(spark, "knn_stream")
+    out = state_dir or run_dir(spark, "knn_stream")
     run_until_caught_up(start_knn_stream(table_stream(spark, f"{tables_dir}/samples.parquet"), out, f"{out}/_checkpoint"))
     return VersionedTable(spark, f"{out}/predictions", PREDICTIONS_SCHEMA).read()

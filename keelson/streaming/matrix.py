@@ -26,8 +26,8 @@ def read_norm(spark: SparkSession, root: str) -> DataFrame:
     return latest.select(F.sqrt(F.coalesce(F.sum("sum_squares"), F.lit(0.0))).alias("norm"))
 
 
-def matrix_norm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def matrix_norm_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Frobenius norm of ``matrix_rows`` read as a stream: one row, ``norm``."""
-    out = run_dir(spark, "norm_stream")
+    out = state_dir or run_dir(spark, "norm_stream")
     run_until_caught_up(start_norm_stream(table_stream(spark, f"{tables_dir}/matrix_rows.parquet"), f"{out}/sums", f"{out}/_checkpoint"))
     return read_norm(spark, f"{out}/sums")
