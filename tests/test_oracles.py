@@ -5,6 +5,7 @@ import os
 import pytest
 
 from keelson.plans import graph, keywords, knn, matrix
+from keelson.streaming import graph as graph_stream
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -40,6 +41,8 @@ CASES = [
     (graph.reciprocal_links, graph.RECIPROCAL_LINKS_SQL),
     (graph.link_clustering, graph.LINK_CLUSTERING_SQL),
     (graph.write_in_neighbors_key_value, graph.LINK_IN_NEIGHBORS_SQL),
+    (graph_stream.link_in_neighbors_upsert, graph.LINK_IN_NEIGHBORS_SQL),
+    (graph_stream.link_daily_in_degree_stream, graph.LINK_DAILY_IN_DEGREE_SQL),
     (graph.supplier_part_in_neighbors, graph.SUPPLIER_PART_IN_NEIGHBORS_SQL),
     (graph.page_link_in_neighbors, graph.PAGE_LINK_IN_NEIGHBORS_SQL),
     (knn.scaled_samples, knn.SCALED_SAMPLES_SQL),
