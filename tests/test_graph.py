@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from keelson.operators import graph as g
 from keelson.operators.components import weak_components
+from keelson.session import run_dir
 from keelson.sources.edges import parse_edge_lines, read_edge_list
 
 EDGE_FILE = ["# Directed graph", "#from to", "1 2", "3 2", "10 2", "1 2", "", "2 2", "2 007 extra", "  #12 34", "\t5\t6 \r"]
@@ -154,7 +155,7 @@ def test_pagerank_without_a_usable_catalog(spark, monkeypatch):
 
 def test_pagerank_with_a_hot_source(spark):
     rnd = random.Random(8)
-    # One source holds most edges, so the edge table is not bucketed.
+    # One source holds most edges, so its value is sent to them.
     pairs = [("hub", str(rnd.randint(0, 30))) for _ in range(200)] + [(str(rnd.randint(0, 30)), str(rnd.randint(0, 30))) for _ in range(40)]
     want = python_pagerank(pairs)
     got = {r.node: r.rank for r in g.pagerank(edges_df(spark, pairs)).collect()}
@@ -178,3 +179,26 @@ def test_unsettled_pagerank_fails_and_leaves_no_table(spark):
     with pytest.raises(RuntimeError, match="still change"):
         g.pagerank(edges_df(spark, [("a", "b"), ("b", "a"), ("c", "a"), ("a", "d"), ("d", "c")]), max_iterations=2)
     assert spark.catalog.listTables() == before
+
+
+def test_pagerank_keeps_few_files_and_the_session_settings(spark):
+    import os
+
+    def folders():
+        return set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+
+    spark.range(1).checkpoint()
+    before, settings = folders(), dict(spark.conf.getAll)
+    ranks = g.pagerank(edges_df(spark, [("a", "b"), ("b", "a"), ("c", "a"), ("a", "d"), ("d", "c")]), tolerance=0.1)
+    (new,) = folders() - before
+    assert sorted(os.listdir(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/{new}")) == ["nodes", "step0", "step1"]
+    assert dict(spark.conf.getAll) == settings and ranks.count() == 4
+
+
+def test_ids_that_share_a_number_get_others(spark, monkeypatch):
+    number = g.node_number
+    monkeypatch.setattr(g, "node_number", lambda node, seed: number(node, seed) if seed else number(node, seed) % 2)
+    pairs = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "a")]
+    nodes, links = g.numbered_graph(edges_df(spark, [*pairs, ("f", None)]), "src", "dst", run_dir(spark, "numbers"))
+    names = {r.node: r.name for r in nodes.collect()}
+    assert sorted(names.values()) == list("abcdef") and sorted((names[r.u], names[r.v]) for r in links.collect()) == pairs
