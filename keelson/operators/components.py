@@ -6,10 +6,12 @@ The searches work on numbers instead of node ids. Numbers are given in an order
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.session import work_dir
+from keelson.operators.graph import numbered_graph
+from keelson.session import run_dir, shuffles_removed, work_dir
 
 
 def numbered_nodes(nodes: DataFrame, *order: str | Column) -> DataFrame:
@@ -91,6 +93,13 @@ def reached_nodes(links: DataFrame, start: DataFrame) -> DataFrame:
         found.append(step)
 
 
+def reached_both_ways(onward: DataFrame, backward: DataFrame, start: DataFrame) -> DataFrame:
+    """``node, place``: 1 for the nodes that ``start`` leads to, 2 for those that lead to it, 3 for those in both."""
+    after = reached_nodes(onward, start).withColumn("place", F.lit(1))
+    before = reached_nodes(backward, start).withColumn("place", F.lit(2))
+    return after.union(before).groupBy("node").agg(F.sum("place").alias("place")).checkpoint()
+
+
 def in_cycles(links: DataFrame, rounds: int) -> DataFrame:
     """Trim ``links``: leave out those from a node that nothing leads to, or to one that leads nowhere.
 
@@ -105,16 +114,16 @@ def in_cycles(links: DataFrame, rounds: int) -> DataFrame:
     return links
 
 
-def strong_components(links: DataFrame, only_largest: bool = False) -> DataFrame:
+def strong_components(links: DataFrame, only_largest: bool = False, largest: int = 0) -> DataFrame:
     """The strongly connected components of more than one node: ``node, component``, named by their smallest number.
 
     ``links`` are distinct (``a`` to ``b``, numbers of different nodes). In every round each node takes the colour
     of the smallest number that leads to it. The nodes of a colour that lead back to the node that gave it are one
     component; the search goes on with the links between other nodes of equal colour. With ``only_largest`` it
-    stops as soon as no larger or equally large component can be left; then some small ones are missing.
+    stops as soon as no larger or equally large component can be left; then some small ones are missing. ``largest`` is the size of one known already.
     """
     work_dir(links.sparkSession)
-    links, found, largest = in_cycles(links.checkpoint(), 3), [], 0
+    links, found = in_cycles(links.checkpoint(), 3), []
     while not links.isEmpty():
         if only_largest and links.select("a").distinct().count() < largest:
             break
@@ -148,24 +157,42 @@ def bow_tie(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     ``core`` is the largest set of nodes that all lead to each other (of equal ones, the one with the first id),
     ``in`` leads to it, ``out`` is led to from it, and the rest is ``other``. A row without a target is no link, but
     its source is a node. Repeated links and links to oneself change nothing.
+
+    The search starts from the node with most links both ways. What it leads to and what leads to it are found
+    first, which takes each link once either way; the nodes in both are its component. Only where as many nodes are
+    left outside are the other components searched for a larger one.
     """
-    ends = edges.select(F.col(src).alias("node"), F.lit(1).alias("out")).union(edges.select(F.col(dst), F.lit(0))).where("node is not null")
-    degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.count(F.lit(1)).alias("all"))
-    # Nodes with many links both ways come first: the core gets its own colour in the first round.
-    nodes = numbered_nodes(degrees.select("node", F.least("out", F.col("all") - F.col("out")).alias("busy")), F.desc("busy"), "node").select("node", "number")
-    links = numbered_edges(edges, nodes, src, dst).checkpoint()
-    parts = strong_components(links, only_largest=True)
-    named = parts.join(nodes.withColumnRenamed("node", "id"), parts["node"] == nodes["number"]).groupBy("component").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first"))
-    best = named.orderBy(F.desc("size"), "first").first()
-    if best:
-        core = parts.where(F.col("component") == best["component"]).select("node").checkpoint()
-    else:  # no two nodes lead to each other, so the first node alone is the core
-        core = nodes.orderBy("node").limit(1).select(F.col("number").alias("node")).checkpoint()
-    after = reached_nodes(links, core).withColumn("place", F.lit(1))
-    before = reached_nodes(links.select(F.col("b").alias("a"), F.col("a").alias("b")), core).withColumn("place", F.lit(2))
-    places = after.union(before).groupBy("node").agg(F.sum("place").alias("place")).withColumnRenamed("node", "number")
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    busy = F.least("links_out", "links_in")
+    with shuffles_removed(spark):
+        nodes, links = numbered_graph(edges, src, dst, run_dir(spark, "bow_tie"))
+        links = links.where("u <> v")
+        # Kept by the end that each search starts from, so that no step moves the links.
+        ways = [
+            links.select(F.col(a).alias("a"), F.col(b).alias("b")).repartition(parts, "a").sortWithinPartitions("a").persist(StorageLevel.MEMORY_AND_DISK)
+            for a, b in ("uv", "vu")
+        ]
+        try:
+            places = reached_both_ways(*ways, nodes.orderBy(F.desc(busy), "name").limit(1).select("node"))
+            core = nodes.join(places.where("place = 3"), "node", "left_semi")
+            size, first = core.agg(F.count(F.lit(1)), F.min("name")).first()
+            if 2 * size <= nodes.count():
+                # Nodes with many links both ways come first: a large component gets its own colour in the first round.
+                others = nodes.join(places.where("place = 3"), "node", "left_anti").select("node", "name", busy.alias("busy"))
+                others = numbered_nodes(others, F.desc("busy"), "name")
+                found = strong_components(numbered_edges(ways[0], others, "a", "b"), only_largest=True, largest=size)
+                named = found.withColumnRenamed("node", "number").join(others, "number")
+                best = named.groupBy("component").agg(F.count(F.lit(1)).alias("size"), F.min("name").alias("first")).orderBy(F.desc("size"), "first").first()
+                if best and (-best["size"], best["first"]) < (-size, first):
+                    places = reached_both_ways(*ways, named.where(F.col("component") == best["component"]).select("node"))
+                elif not best and size == 1:  # no two nodes lead to each other, so the first node alone is the core
+                    places = reached_both_ways(*ways, nodes.orderBy("name").limit(1).select("node"))
+        finally:
+            for way in ways:
+                way.unpersist()
     region = F.when(F.col("place") == 3, "core").when(F.col("place") == 2, "in").when(F.col("place") == 1, "out").otherwise("other")
-    return nodes.join(places, "number", "left").select("node", region.alias("region"))
+    return nodes.join(places, "node", "left").select(F.col("name").alias("node"), region.alias("region"))
 
 
 def clustering(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from keelson.operators import components
 from keelson.operators.components import bow_tie, clustering, numbered_edges, numbered_nodes, strong_components
 
 REGIONS_REVERSED = {"in": "out", "out": "in", "core": "core", "other": "other"}
@@ -113,3 +114,20 @@ def test_graphs_without_links(spark):
     table = spark.createDataFrame([("b", None), ("a", None), ("a", "a")], "src string, dst string")
     assert dict(bow_tie(table).collect()) == {"a": "core", "b": "other"}
     assert clustering(table).collect() == [] and bow_tie(table.limit(0)).collect() == []
+
+
+def test_a_core_of_most_nodes_needs_no_further_search(spark, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("no other component can be as large")
+
+    monkeypatch.setattr(components, "strong_components", refuse)
+    edges = [(f"n{i}", f"n{(i + 1) % 6}") for i in range(6)] + [("before", "n0"), ("n3", "after"), ("lone", None)]
+    assert dict(bow_tie(spark.createDataFrame(edges, "src string, dst string")).collect()) == plain_bow_tie(edges)
+
+
+def test_the_busiest_node_can_be_outside_the_core(spark):
+    ring = [(f"r{i}", f"r{(i + 1) % 5}") for i in range(5)]
+    hub = [("hub", "z")] * 4 + [("z", "hub")] * 4
+    equal = [("b0", "b1"), ("b1", "b0"), *hub]
+    for edges in (ring + hub, equal):
+        assert dict(bow_tie(spark.createDataFrame(edges, "src string, dst string")).collect()) == plain_bow_tie(edges)
